@@ -44,3 +44,17 @@ def workspace(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder for one run of ``job`` below the workspace."""
     return f"{workspace(spark)}/tempora/{job}/{uuid.uuid4().hex}"
+
+
+def cut(df):
+    """Materialise ``df`` in the checkpoint folder and return it with a one-step lineage.
+
+    The rows are cached while the checkpoint is written so they are computed
+    once; a lost executor is then recovered from the checkpoint files.
+    """
+    workspace(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()

@@ -1,0 +1,26 @@
+"""Identify a set of input datasets by their files, so re-running a job on unchanged inputs is recognised."""
+
+from __future__ import annotations
+
+import hashlib
+
+from pyspark.sql import SparkSession
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A short digest of every file's path, length and modification time below ``paths``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        files = fs.listFiles(p, True)
+        entries = []
+        while files.hasNext():
+            s = files.next()
+            entries.append(f"{s.getPath()}:{s.getLen()}:{s.getModificationTime()}")
+        for e in sorted(entries):
+            digest.update(e.encode("utf-8"))
+        digest.update(b"|")
+    return digest.hexdigest()[:16]

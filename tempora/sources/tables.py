@@ -29,3 +29,23 @@ class ShopTables:
         if name in SCHEMAS:
             return read_table(self.spark, self.tables_dir, name)
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A stored table read as a file stream with its declared schema.
+
+    A table stored as a folder is streamed as new files land in it; a table
+    stored as a single file is streamed through its folder, filtered to that
+    file name.
+    """
+    use_utc(spark)
+    path = table_path(tables_dir, name)
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(str(p.getParent()))

@@ -3,15 +3,28 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 
 from pyspark.sql import SparkSession
 
 
+def _rules_digest() -> bytes:
+    """Digest of this package's source: saved progress is reused only under the same rules."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    digest = hashlib.sha1()
+    for f in sorted(root.rglob("*.py")):
+        digest.update(f.read_bytes())
+    return digest.digest()
+
+
+_RULES = _rules_digest()
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A short digest of every file's path, length and modification time below ``paths``."""
+    """A short digest of the package rules and every file's path, length and modification time below ``paths``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    digest = hashlib.sha1()
+    digest = hashlib.sha1(_RULES)
     for path in sorted(paths):
         p = jvm.org.apache.hadoop.fs.Path(path)
         fs = p.getFileSystem(conf)

@@ -67,7 +67,8 @@ def _op(name: str) -> Column:
     return F.col("op") == F.lit(name)
 
 
-_OPEN = F.col("reason").isNull()
+def _open() -> Column:
+    return F.col("reason").isNull()
 
 
 class _Batch:
@@ -94,7 +95,7 @@ def _flag(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
 
 def _refuse(df: DataFrame, when: Column, reason: str) -> DataFrame:
     """Record ``reason`` on still-accepted rows where ``when`` holds (the first reason wins)."""
-    return df.withColumn("reason", F.when(_OPEN & when, F.lit(reason)).otherwise(F.col("reason")))
+    return df.withColumn("reason", F.when(_open() & when, F.lit(reason)).otherwise(F.col("reason")))
 
 
 def _screen(changes: DataFrame, spec: TableSpec) -> DataFrame:
@@ -109,7 +110,7 @@ def _screen(changes: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _accepted(dec: DataFrame, op: str) -> DataFrame:
-    return dec.where(_OPEN & _op(op))
+    return dec.where(_open() & _op(op))
 
 
 def _any_in_entity(flag: Column) -> Column:
@@ -122,7 +123,7 @@ def _decide_users(feed: DataFrame, hu: DataFrame, b: _Batch) -> DataFrame:
     d = _flag(d, b.present(hu, "entity_id", d.where(_op("insert")), "entity_id"), "entity_id", "_known")
     d = _refuse(d, _op("insert") & F.col("_known"), "entity_exists")
     d = _flag(d, b.present(hu.where(is_current()), "entity_id", d.where(_op("update")), "entity_id"), "entity_id", "_stored")
-    live = F.col("_stored") | _any_in_entity(_OPEN & _op("insert"))
+    live = F.col("_stored") | _any_in_entity(_open() & _op("insert"))
     return _refuse(d, _op("update") & ~live, "not_current").drop("_known", "_stored")
 
 
@@ -137,7 +138,7 @@ def _decide_orders(feed: DataFrame, ho: DataFrame, hu: DataFrame, user_inserts:
     d = _refuse(d, _op("insert") & F.col("_known"), "entity_exists")
     d = _refuse(d, _op("insert") & ~F.col("_parent"), "parent_not_current")
     d = _flag(d, b.present(ho.where(is_current()), "entity_id", d.where(~_op("insert")), "entity_id"), "entity_id", "_stored")
-    live = F.col("_stored") | _any_in_entity(_OPEN & _op("insert"))
+    live = F.col("_stored") | _any_in_entity(_open() & _op("insert"))
     d = _refuse(d, (_op("update") | _op("drop")) & ~live, "not_current")
     return d.drop("_known", "_parent", "_stored")
 
@@ -173,7 +174,7 @@ def _decide_items(
     )
     d = _flag(d, stored_live, "entity_id", "_stored")
     d = _flag(d, dropped, "order_id", "_cascaded")
-    live = F.col("_stored") | _any_in_entity(_OPEN & _op("insert") & ~F.col("_cascaded"))
+    live = F.col("_stored") | _any_in_entity(_open() & _op("insert") & ~F.col("_cascaded"))
     d = _refuse(d, (_op("update") | _op("drop")) & ~live, "not_current")
     d = _refuse(d, _op("update") & F.col("product_id").isNotNull() & F.col("unit_price").isNull(), "unknown_product")
     return d.drop("_known", "_parent", "_stored", "_cascaded")
@@ -222,7 +223,7 @@ def _typed(d: DataFrame) -> DataFrame:
 
 def rejects_of(decisions: DataFrame) -> DataFrame:
     """Refused changes with their first reason."""
-    return decisions.where(~_OPEN).select("table_name", "change_id", "batch_at", "entity_id", "op", "reason")
+    return decisions.where(~_open()).select("table_name", "change_id", "batch_at", "entity_id", "op", "reason")
 
 
 def _dropped_orders(decisions: DataFrame) -> DataFrame:

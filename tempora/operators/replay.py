@@ -30,10 +30,17 @@ from tempora.operators.batch import DECISION_COLUMNS, OPS, Histories, _attrs, _t
 from tempora.schemas import ITEMS, ORDERS, USERS, TableSpec
 from tempora.session import cut
 
-NEVER = ts_lit("9999-12-31T00:00:00")  # stands for "no such batch" in min/max arithmetic
-ALWAYS = ts_lit("0001-01-01T00:00:00")  # current before the first batch
-_REJECT = F.col("reason").isNotNull()
-_E = Window.partitionBy("entity_id")
+
+
+def _never() -> Column:
+    """Stands for "no such batch" in min/max arithmetic."""
+    return ts_lit("9999-12-31T00:00:00")
+
+
+def _always() -> Column:
+    """Current before the first batch."""
+    return ts_lit("0001-01-01T00:00:00")
+
 
 
 @dataclass(frozen=True)
@@ -96,7 +103,7 @@ def _set_reason(d: DataFrame, when: Column, reason: str) -> DataFrame:
 
 def _first(cond: Column) -> Column:
     """Earliest batch of the entity's rows where ``cond`` holds (NULL if none)."""
-    return F.min(F.when(cond, F.col("batch_at"))).over(_E)
+    return F.min(F.when(cond, F.col("batch_at"))).over(Window.partitionBy("entity_id"))
 
 
 def _le(a: Column, b: Column) -> Column:
@@ -112,14 +119,14 @@ def _users(feed: DataFrame, hu: DataFrame) -> DataFrame:
     d = _set_reason(d, _op("insert") & F.col("_known"), "entity_exists")
     d = d.withColumn("_ins", _first(_cand("insert")))
     d = _set_reason(d, _op("insert") & (F.col("batch_at") > F.col("_ins")), "entity_exists")
-    d = d.withColumn("_start", F.when(F.col("_init_current"), ALWAYS).otherwise(F.col("_ins")))
+    d = d.withColumn("_start", F.when(F.col("_init_current"), _always()).otherwise(F.col("_ins")))
     return cut(_set_reason(d, _op("update") & ~_le(F.col("_start"), F.col("batch_at")), "not_current"))
 
 
 def _starts(history: DataFrame, dec: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``key`` -> the instant a parent is current from: ALWAYS if stored current, else its accepted insert."""
+    """``key`` -> the instant a parent is current from: _always() if stored current, else its accepted insert."""
     k = keys.select(F.col(key).alias("entity_id")).where(F.col("entity_id").isNotNull()).distinct()
-    stored = history.where(is_current()).select("entity_id").join(k, "entity_id").distinct().withColumn("_from", ALWAYS)
+    stored = history.where(is_current()).select("entity_id").join(k, "entity_id").distinct().withColumn("_from", _always())
     inserted = dec.where(_cand("insert")).select("entity_id", F.col("batch_at").alias("_from"))
     return stored.unionByName(inserted).groupBy("entity_id").agg(F.min("_from").alias("_from")).select(
         F.col("entity_id").alias(key), "_from"
@@ -135,7 +142,7 @@ def _orders(feed: DataFrame, ho: DataFrame, hu: DataFrame, users: DataFrame) ->
     d = d.withColumn("_ins", _first(_cand("insert") & parent_ok))
     d = _set_reason(d, _op("insert") & (F.col("batch_at") > F.col("_ins")), "entity_exists")
     d = _set_reason(d, _op("insert") & (F.col("_ins").isNull() | (F.col("batch_at") < F.col("_ins"))), "parent_not_current")
-    d = d.withColumn("_start", F.when(F.col("_init_current"), ALWAYS).otherwise(F.col("_ins")))
+    d = d.withColumn("_start", F.when(F.col("_init_current"), _always()).otherwise(F.col("_ins")))
     started = _le(F.col("_start"), F.col("batch_at"))
     d = d.withColumn("_drop", _first(_cand("drop") & started))
     d = _set_reason(d, _op("drop") & ~(F.col("batch_at") == F.col("_drop")).eqNullSafe(True), "not_current")
@@ -164,7 +171,7 @@ def _items(feed: DataFrame, hi: DataFrame, ho: DataFrame, orders: DataFrame, pro
     early = _op("insert") & (F.col("_ins").isNull() | (b < F.col("_ins")))
     d = _set_reason(d, early & ~parent_ok, "parent_not_current")
     d = _set_reason(d, early, "unknown_product")
-    d = cut(d.withColumn("_start", F.when(F.col("_init_current"), ALWAYS).otherwise(F.col("_ins"))))
+    d = cut(d.withColumn("_start", F.when(F.col("_init_current"), _always()).otherwise(F.col("_ins"))))
 
     # horizon: the first batch whose order cascade leaves the entity with no current row
     stored = (
@@ -173,14 +180,14 @@ def _items(feed: DataFrame, hi: DataFrame, ho: DataFrame, orders: DataFrame, pro
         .join(d.select("entity_id").distinct(), "entity_id")
         .dropDuplicates(["id"])
         .join(drops, "order_id", "left")
-        .withColumn("_odrop", F.coalesce("_odrop", NEVER))
+        .withColumn("_odrop", F.coalesce("_odrop", _never()))
     )
     stored = cut(stored)
     h_stored = stored.groupBy("entity_id").agg(F.max("_odrop").alias("_h_stored"))
-    ins_order = d.where(_cand("insert")).select("entity_id", F.coalesce(F.col("_odrop"), NEVER).alias("_h_ins"))
+    ins_order = d.where(_cand("insert")).select("entity_id", F.coalesce(F.col("_odrop"), _never()).alias("_h_ins"))
     d = d.join(h_stored, "entity_id", "left").join(ins_order, "entity_id", "left")
     d = d.withColumn("_h0", F.when(F.col("_init_current"), F.col("_h_stored")).otherwise(F.col("_h_ins")))
-    alive0 = _le(F.col("_start"), b) & (b < F.coalesce(F.col("_h0"), ALWAYS))
+    alive0 = _le(F.col("_start"), b) & (b < F.coalesce(F.col("_h0"), _always()))
     upd_ok = F.col("product_id").isNull() | product_ok
     d = cut(d.withColumn("_u1", _first(_cand("update") & alive0 & upd_ok)).withColumn("_d0", _first(_cand("drop") & alive0)))
     updated = F.col("_u1").isNotNull() & (F.col("_d0").isNull() | (F.col("_u1") <= F.col("_d0")))
@@ -201,7 +208,7 @@ def _items(feed: DataFrame, hi: DataFrame, ho: DataFrame, orders: DataFrame, pro
         .withColumn("_base_order", F.when(F.col("_init_current"), F.col("_base_order")).otherwise(F.col("_base_order_ins")))
         .drop("_base_order_ins")
         .join(drops.select(F.col("order_id").alias("_base_order"), F.col("_odrop").alias("_h1")), "_base_order", "left")
-        .withColumn("_h1", F.coalesce("_h1", NEVER))
+        .withColumn("_h1", F.coalesce("_h1", _never()))
     )
     d = d.withColumn(
         "_d",
@@ -233,7 +240,7 @@ def _chain(
     attrs = _attrs(spec)
     ins = dec.where(_cand("insert")).select("entity_id", "batch_at", *attrs).withColumn("_phase", F.lit(0))
     upd = dec.where(_cand("update")).select("entity_id", "batch_at", *attrs).withColumn("_phase", F.lit(1))
-    seed = base.select("entity_id", *attrs).withColumn("batch_at", ALWAYS).withColumn("_phase", F.lit(-1))
+    seed = base.select("entity_id", *attrs).withColumn("batch_at", _always()).withColumn("_phase", F.lit(-1))
     # an inserted entity starts from its insert row
     rows = seed.unionByName(ins).unionByName(upd)
     w = Window.partitionBy("entity_id").orderBy("batch_at", "_phase").rowsBetween(Window.unboundedPreceding, 0)
@@ -279,8 +286,8 @@ def _close_new(new: DataFrame, events: DataFrame, cascade: Column | None = None)
     closed = new.join(nxt.select("id", "_next"), "id")
     end = F.col("_next")
     if cascade is not None:
-        end = F.least(F.coalesce(end, NEVER), F.coalesce(cascade, NEVER))
-        end = F.when(end == NEVER, F.lit(None)).otherwise(end)
+        end = F.least(F.coalesce(end, _never()), F.coalesce(cascade, _never()))
+        end = F.when(end == _never(), F.lit(None)).otherwise(end)
     return closed.withColumn("_closed", end).withColumn("valid_from", F.col("batch_at")).withColumn("valid_until", F.col("_closed"))
 
 
@@ -290,8 +297,8 @@ def _close_stored(history: DataFrame, first_event: DataFrame, cascade: DataFrame
     end = F.col("_first")
     if cascade is not None:
         h = h.join(cascade, "order_id", "left")
-        end = F.least(F.coalesce(end, NEVER), F.coalesce(F.col("_odrop"), NEVER))
-        end = F.when(end == NEVER, F.lit(None)).otherwise(end)
+        end = F.least(F.coalesce(end, _never()), F.coalesce(F.col("_odrop"), _never()))
+        end = F.when(end == _never(), F.lit(None)).otherwise(end)
     return (
         h.withColumn("_was_current", is_current())
         .withColumn("_closed", F.when(is_current(), end))

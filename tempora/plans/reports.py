@@ -26,6 +26,7 @@ from tempora.functions.versions import (
     valid_at,
 )
 from tempora.schemas import TOTAL_MONEY
+from tempora.session import cut
 from tempora.sources.tables import ShopTables
 
 REFERENCE_DATE = dt.date(2025, 1, 1)
@@ -460,8 +461,10 @@ def rfm_scores(spark: SparkSession, tables_dir: str, reference: dt.date = REFERE
             money_sum(F.col("revenue")).alias("monetary"),
         )
     )
-    ranked = _tie_rank(base, "recency_days", True, "_br")
-    ranked = _tie_rank(ranked, "frequency", False, "_bf")
+    # each ranking reads its input several times; materialising between them keeps plans linear
+    base = cut(base)
+    ranked = cut(_tie_rank(base, "recency_days", True, "_br"))
+    ranked = cut(_tie_rank(ranked, "frequency", False, "_bf"))
     ranked = _tie_rank(ranked, "monetary", False, "_bm")
     n = base.agg(F.count(F.lit(1)).alias("_n"))
     score = lambda b: (F.lit(1) + F.floor(F.lit(5) * F.col(b) / F.col("_n"))).cast("int")

@@ -35,10 +35,8 @@ def workspace(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {_CHECKPOINT_KEY} to a shared folder; tempora keeps snapshots and stream progress there"
         )
-    folder = tempfile.mkdtemp(prefix="tempora-")
-    spark.sparkContext.setCheckpointDir(folder)
-    spark.conf.set(_CHECKPOINT_KEY, folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tempora-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_location(spark: SparkSession, job: str) -> str:

@@ -7,6 +7,7 @@
    confirmed on the full sets.  That joins nearly all members of a large group without looking at its pairs.
 4. What is left are documents that share a bucket but not yet a component.  Only such pairs are compared, sketches
    first, in blocks of bounded size; the likeliest are confirmed first, and joined components need no more comparisons.
+   A second parity bitmap, of the full sets, bounds their similarity from above, so hardly any pair fails later on.
    Rounds go on until no likely pair is untested.
 """
 
@@ -28,6 +29,7 @@ SKETCH_BITS = 1024
 #: A sketch may underrate a pair by this much (four standard deviations) before it is ruled out.
 DOUBT = 0.1
 BLOCK = 2048
+PARITY_BITS = 2048
 _FILTER_BITS = 1 << 24
 
 _rng = np.random.default_rng(20240501)
@@ -68,10 +70,18 @@ def sketch_similarity(differing_bits: np.ndarray) -> np.ndarray:
     return 1 + SKETCH_BITS * np.log(1 - share) / (4 * SAMPLES)
 
 
+def parity(grams: np.ndarray) -> bytes:
+    """Whether an odd number of the set's shingles fell into each of ``PARITY_BITS`` cells.
+
+    Every bit in which two such bitmaps differ takes at least one shingle that only one of the sets has.
+    """
+    return np.packbits(np.bincount((grams >> np.uint64(53)).astype(np.int64), minlength=PARITY_BITS) & 1).tobytes()
+
+
 def signatures(documents: DataFrame, width: int) -> DataFrame:
     def work(batches):
         for batch in batches:
-            sizes, digests, bands, sketches = [], [], [], []
+            sizes, digests, bands, sketches, parities = [], [], [], [], []
             for text in utf8(batch.column("text")):
                 grams = shingles(text, width)
                 sizes.append(len(grams))
@@ -79,12 +89,13 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
                 samples = minhash(grams) if len(grams) else None
                 bands.append(band_keys(samples) if len(grams) else None)
                 sketches.append(odd_sketch(samples) if len(grams) else None)
+                parities.append(parity(grams) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
-                ["doc_id", "n_shingles", "same", "bands", "sketch"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.binary()), pa.array(parities, pa.binary())],
+                ["doc_id", "n_shingles", "same", "bands", "sketch", "parity"],
             )
 
-    return arrow_pass(documents.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n_shingles long, same binary, bands array<long>, sketch binary")
+    return arrow_pass(documents.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n_shingles long, same binary, bands array<long>, sketch binary, parity binary")
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -99,8 +110,8 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     named = rows.where("doc_id is not null and same is not null")
     classes = named.groupBy("same").agg(F.min("doc_id").alias("first"))
     heads = stored(
-        named.select("doc_id", "same", "bands", "sketch").join(classes, "same").where("doc_id = first").dropDuplicates(["doc_id", "same"])
-        .select(F.col("doc_id").alias("id"), "bands", "sketch"),
+        named.select("doc_id", "n_shingles", "same", "bands", "sketch", "parity").join(classes, "same").where("doc_id = first").dropDuplicates(["doc_id", "same"])
+        .select(F.col("doc_id").alias("id"), "n_shingles", "bands", "sketch", "parity"),
         "heads",
     )
     merged = _components(documents, heads, width, percent)
@@ -128,9 +139,10 @@ def _components(documents: DataFrame, heads: DataFrame, width: int, percent: int
     links = _confirmed(documents, likely, width, percent)
     labels = stored(components(links), "components")
 
-    most = 8
+    full = heads.select("id", "n_shingles", "sketch", "parity")
+    most = 2
     while True:
-        found = stored(_open_pairs(shared, sketches, labels, least, most), "pairs")
+        found = stored(_open_pairs(shared, full, labels, percent, most), "pairs")
         pairs = found.where("a is not null").select("a", "b").distinct()
         more = found.where("a is null").limit(1).count() > 0
         fresh = stored(_confirmed(documents, pairs, width, percent), "links")
@@ -163,7 +175,7 @@ def _judged(pairs: DataFrame, least: float) -> DataFrame:
     return arrow_pass(pairs.select("id", "hub", "sketch", "other"), work, "id long, hub long, likeness double")
 
 
-def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, least: float, most: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, percent: int, most: int) -> DataFrame:
     """Likely pairs ``a, b`` within a bucket whose components differ, at most ``most`` a document and block.
 
     A row of nulls says that some were left for a later round.  The members of a bucket's largest component are never
@@ -175,24 +187,28 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, least
     rows = member.join(mixed, "key").join(sketches, "id")
     blocks, asks = F.ceil(F.col("n") / BLOCK), F.ceil((F.col("n") - F.col("most")) / BLOCK)
     own, asking = F.pmod(F.xxhash64("id"), blocks), F.pmod(F.xxhash64("id", F.lit(1)), asks)
-    data = rows.select("key", own.alias("block"), F.explode(F.sequence(F.lit(0), asks - 1)).alias("ask"), "id", "component", "sketch", F.lit(False).alias("asks"))
-    queries = rows.where("component != main").select("key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), asking.alias("ask"), "id", "component", "sketch", F.lit(True).alias("asks"))
+    data = rows.select("key", own.alias("block"), F.explode(F.sequence(F.lit(0), asks - 1)).alias("ask"), "id", "component", "n_shingles", "sketch", "parity", F.lit(False).alias("asks"))
+    queries = rows.where("component != main").select("key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), asking.alias("ask"), "id", "component", "n_shingles", "sketch", "parity", F.lit(True).alias("asks"))
 
     def work(batches):
         for table in _runs(batches):
             asks = table.column("asks").to_numpy(zero_copy_only=False)
             ids, component = table.column("id").to_numpy(), table.column("component").to_numpy()
-            sketch = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
+            sizes = table.column("n_shingles").to_numpy()
+            sketch, parities = (np.frombuffer(b"".join(table.column(c).to_pylist()), np.uint64).reshape(len(ids), -1) for c in ("sketch", "parity"))
             q, d = np.flatnonzero(asks), np.flatnonzero(~asks)
             a, b, left = [], [], False
-            for i in range(0, len(q), 256):
-                part = q[i : i + 256]
+            for i in range(0, len(q), 64):
+                part = q[i : i + 64]
                 bits = np.zeros((len(part), len(d)), np.int64)
                 for w in range(sketch.shape[1]):
                     bits += np.bitwise_count(sketch[part, w][:, None] ^ sketch[d, w][None, :])
-                good = (sketch_similarity(bits) >= least) & (component[part][:, None] != component[d][None, :])
-                row, column = np.nonzero(good)
-                order = np.lexsort((bits[row, column], row))
+                row, column = np.nonzero((sketch_similarity(bits) >= percent / 100 - DOUBT) & (component[part][:, None] != component[d][None, :]))
+                apart = np.bitwise_count(parities[part[row]] ^ parities[d[column]]).sum(axis=1, dtype=np.int64)
+                both = sizes[part[row]] + sizes[d[column]]
+                good = 100 * (both - apart) >= percent * (both + apart)
+                row, column, likeness = row[good], column[good], ((both - apart) / (both + apart))[good]
+                order = np.lexsort((-likeness, row))
                 row, column = row[order], column[order]
                 place = np.arange(len(row)) - np.searchsorted(row, row)
                 left |= bool((place >= most).any())
@@ -207,7 +223,7 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, least
                 yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], ["a", "b"])
 
     ordered = data.union(queries).repartition("key", "block", "ask").sortWithinPartitions("key", "block", "ask")
-    return arrow_pass(ordered.select("key", "block", "ask", "id", "component", "sketch", "asks"), work, "a long, b long")
+    return arrow_pass(ordered.select("key", "block", "ask", "id", "component", "n_shingles", "sketch", "parity", "asks"), work, "a long, b long")
 
 
 def _runs(batches):

@@ -54,8 +54,8 @@ class Cache(dict):
         value = self[key] = self.make(key)
         return value
 
-    def trim(self) -> None:
-        if len(self) > CACHED_WORDS:
+    def trim(self, most: int = CACHED_WORDS) -> None:
+        if len(self) > most:
             self.clear()
 
 

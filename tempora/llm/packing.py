@@ -8,6 +8,7 @@ document that crosses a boundary gives a piece to each side.
 from __future__ import annotations
 
 import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -21,34 +22,38 @@ from tempora.session import new_location
 
 LENGTH = 2048
 END_OF_TEXT = 1
+#: Words a worker remembers before it starts anew.
+CACHED = 1_000_000
 
 
 class WordTokens:
-    """Ids of a tokenizer that drops white space: each stretch between ASCII white space is encoded once and remembered."""
+    """Ids of a tokenizer that drops white space: each stretch between white space is encoded once and remembered."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on each core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.known = Cache(lambda word: np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        self.known.trim()
-        words = [_split(t or "") for t in texts]
-        new = list({w for ws in words for w in ws if w not in self.known})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, ws)) for ws in words]
-
-
-_BLANKS = str.maketrans("\t\n\r", "   ")
-
-
-def _split(text: str) -> list[str]:
-    return [w for w in text.translate(_BLANKS).split(" ") if w]
+        self.byte_level = normalizers.ByteLevel().normalize_str
+        self.known = Cache(self._encode)
+
+    def _encode(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "surrogatepass")
+        if word[-1:] in (b".", b",") and text[-2:-1].isalpha():
+            return self.known[word[:-1]] + self.known[word[-1:]]
+        lower = text.lower()
+        if lower.isalpha() and max(lower) < "\u0250":
+            # Latin letters are one piece and already composed, so the merges apply to them directly.
+            ids = [t.id for t in self.tokenizer.model.tokenize(self.byte_level(lower))]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def __call__(self, text: str | None) -> bytes:
+        """The ids of a text as little-endian 32-bit numbers."""
+        self.known.trim(CACHED)
+        return b"".join(map(self.known.__getitem__, (text or "").encode("utf-8", "surrogatepass").lower().split()))
 
 
 @lru_cache(2)
@@ -69,7 +74,7 @@ def tokenised(documents: DataFrame, tokenizer_path: str) -> DataFrame:
         for batch in batches:
             for i in range(0, len(batch), 200):
                 part = batch.slice(i, 200)
-                ids = [x + end for x in encode(part.column("text").to_pylist())]
+                ids = [encode(t) + end for t in part.column("text").to_pylist()]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 firsts = before + np.cumsum(sizes) - sizes
                 before += int(sizes.sum())

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tempora.llm.common import arrow_pass, covered, slot_sums, utf8, window_hashes, word_hashes
 
@@ -89,7 +90,7 @@ def without_repeats(documents: DataFrame, width: int = WIDTH, subtree: int = SUB
     found = arrow_pass(named.select(number.alias("block"), "text"), lambda batches: _sent(batches, tree, width), "tree long, block int, cells binary, low binary")
     repeated = found.groupBy("tree").applyInArrow(lambda table: _repeats(table, tree), "block int, keys binary")
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(number).alias("block"))
-    schema = rows.select("document").withColumns({"remaining": F.lit("").cast("string"), "n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long")}).schema
+    schema = StructType([rows.schema["document"], StructField("remaining", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
     return rows.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(lambda left, right: _removed(left, right, width), schema)
 
 

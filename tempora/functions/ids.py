@@ -26,14 +26,14 @@ def dense_ids(
     """Number rows ``start, start+1, ...`` without gaps in the order ``groups, key, ties``.
 
     A global ``row_number`` would pull every row into one task.  Instead rows
-    are cut into ranges of the numeric ``key`` (equal width between its lowest
-    and highest value), each range is counted, a running sum over the few range
-    counts gives every range its first number, and a ``row_number`` inside each
-    range finishes the job.  Only one row of key bounds and one row per
-    (group, range) are broadcast, so the broadcast stays small whatever the
-    input size.  ``groups`` must be few distinct values (a phase, a batch).
-    The result equals a global numbering and does not depend on partitioning
-    or input order, provided ``groups, key, ties`` identify a row.
+    are cut into ranges that hold similar numbers of rows, each range is
+    counted, a running sum over the range counts gives every range its first
+    number, and a ``row_number`` inside each range finishes the job.  A value
+    so common that it is a limit itself is a range of its own, cut further by
+    the first of ``ties``, which has to be a number then.  ``groups`` must be
+    few distinct values (a phase, a batch).  The result equals a global
+    numbering and does not depend on partitioning or input order, provided
+    ``groups, key, ties`` identify a row.
 
     ``start`` is a number, or a one-row DataFrame with a column ``start``.
     """
@@ -41,22 +41,27 @@ def dense_ids(
     n = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     groups, ties = list(groups), list(ties)
     k = F.col(key)
-    bounds = df.agg(F.min(k).cast("double").alias("_lo"), F.max(k).cast("double").alias("_hi"))
+    parts = [i / n for i in range(1, n)] or [1.0]
+    bounds = df.agg(
+        F.percentile_approx(k, parts, 10_000).alias("_cuts"),
+        (F.percentile_approx(F.col(ties[0]), parts, 10_000) if ties else F.lit(None)).alias("_ties"),
+    )
     if isinstance(start, DataFrame):
         bounds = bounds.crossJoin(start.select(F.col("start").cast("bigint").alias("_start")))
     else:
         bounds = bounds.withColumn("_start", F.lit(int(start)).cast("bigint"))
-    width = (F.col("_hi") - F.col("_lo") + F.lit(1.0)) / F.lit(float(n))
-    bucket = F.least(F.floor((k.cast("double") - F.col("_lo")) / width), F.lit(n - 1)).cast("int")
-    tagged = df.crossJoin(F.broadcast(bounds)).withColumn("_b", F.coalesce(bucket, F.lit(0)))
-    counts = tagged.groupBy(*groups, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*groups, "_b").rowsBetween(Window.unboundedPreceding, -1)
+    below = lambda cuts, c: F.coalesce(F.size(F.filter(cuts, lambda x: x < c)), F.lit(0))
+    common = F.coalesce(F.array_contains("_cuts", k), F.lit(False))
+    part = F.when(common & F.col("_ties").isNotNull(), below("_ties", F.col(ties[0]))).otherwise(0) if ties else F.lit(0)
+    tagged = df.crossJoin(F.broadcast(bounds)).withColumns({"_b": below("_cuts", k) * 2 + common.cast("int"), "_p": part}).drop("_cuts", "_ties")
+    counts = tagged.groupBy(*groups, "_b", "_p").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*groups, "_b", "_p").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    within = Window.partitionBy(*groups, "_b").orderBy(key, *ties)
-    renamed = offsets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_b").alias("_ob"), "_off")
-    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)] + [F.col("_b") == F.col("_ob")]
+    within = Window.partitionBy(*groups, "_b", "_p").orderBy(key, *ties)
+    renamed = offsets.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], F.col("_b").alias("_ob"), F.col("_p").alias("_op"), "_off")
+    cond = [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(groups)] + [F.col("_b") == F.col("_ob"), F.col("_p") == F.col("_op")]
     return (
-        tagged.join(F.broadcast(renamed), cond)
+        tagged.join(renamed, cond)
         .withColumn(id_col, (F.col("_start") + F.col("_off") + F.row_number().over(within) - 1).cast("bigint"))
-        .drop("_b", "_ob", "_off", "_lo", "_hi", "_start", *[f"_g{i}" for i in range(len(groups))])
+        .drop("_b", "_ob", "_p", "_op", "_off", "_start", *[f"_g{i}" for i in range(len(groups))])
     )

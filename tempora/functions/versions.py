@@ -33,10 +33,14 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+#: What counts as white space around a value.
+BLANK = " \t\n\v\f\r"
+
+
 def normalized(col: str | Column) -> Column:
     """Trimmed, lower-cased text, the form statuses and cities are compared in."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.trim(c))
+    return F.lower(F.trim(c, F.lit(BLANK)))
 
 
 def not_cancelled(col: str = "status") -> Column:

@@ -40,7 +40,6 @@ from tempora.functions.versions import highest_id, is_current, ts_lit
 from tempora.schemas import ITEMS, ORDERS, USERS, TableSpec
 
 OPS = ("insert", "update", "drop")
-BROADCAST_ROWS = 1_000_000
 _LAST = 2**62  # orders rows opened in this batch after every stored id
 
 

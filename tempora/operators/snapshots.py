@@ -58,6 +58,12 @@ def is_committed(spark: SparkSession, location: str) -> bool:
     return exists(spark, f"{location}/{MARKER}")
 
 
+def latest_committed(spark: SparkSession, folder: str) -> str | None:
+    """The committed snapshot below ``folder`` whose name sorts last, if there is one."""
+    done = [name for name in list_children(spark, folder) if is_committed(spark, f"{folder}/{name}")]
+    return f"{folder}/{done[-1]}" if done else None
+
+
 def write_tables(spark: SparkSession, location: str, tables: dict[str, DataFrame]) -> None:
     """Write tables below an uncommitted ``location``, concurrently (one Spark job per table)."""
     if is_committed(spark, location):

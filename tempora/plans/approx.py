@@ -9,8 +9,6 @@ from tempora.functions.versions import current_versions, line_revenue, not_cance
 from tempora.schemas import TOTAL_MONEY
 from tempora.sources.tables import ShopTables
 
-EXACT_BELOW = 200  # estimates under this are replaced by exact counts (the error bound guarantees < 100 is caught)
-
 
 def _purchases(t: ShopTables) -> DataFrame:
     orders = current_versions(t.order_versions).where(not_cancelled()).select(F.col("entity_id").alias("order_id"), "user_id", "shipping_city")
@@ -18,25 +16,14 @@ def _purchases(t: ShopTables) -> DataFrame:
 
 
 def approx_distinct_buyers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct buyers per product: a HyperLogLog sketch (1% standard error), exact for small counts.
+    """Distinct buyers per product by one theta sketch each.
 
-    Sketches merge map-side, so a best-selling product costs one small sketch
-    per task.  Products whose estimate is small are recounted exactly from
-    their (product, user) pairs, which are few by definition.
+    A sketch holds 16384 buyers and counts exactly up to there; beyond, its error is under one percent.  Sketches merge
+    before the shuffle, so a best-selling product costs one small sketch per task.
     """
     p = _purchases(ShopTables(spark, tables_dir)).select("product_id", "user_id")
-    est = p.groupBy("product_id").agg(F.approx_count_distinct("user_id", rsd=0.01).alias("_est"))
-    small = est.where(F.col("_est") < EXACT_BELOW).select("product_id")
-    exact = (
-        p.join(small, "product_id", "left_semi")
-        .where(F.col("user_id").isNotNull())
-        .distinct()
-        .groupBy("product_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "product_id", "left").select(
-        "product_id", F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("buyers")
-    )
+    buyers = F.expr("theta_sketch_estimate(theta_sketch_agg(user_id, 14))")
+    return p.groupBy("product_id").agg(F.coalesce(buyers, F.lit(0)).cast("double").alias("buyers"))
 
 
 def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

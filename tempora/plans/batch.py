@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
 from tempora.functions.versions import current_versions, is_current, ts_lit
-from tempora.operators.batch import BROADCAST_ROWS, Histories, decide, rejects_of, rewrite
+from tempora.operators.batch import Histories, decide, rejects_of, rewrite
 from tempora.operators.replay import replay
 from tempora.operators.snapshots import commit, is_committed, read_snapshot, read_table, write_snapshot, write_tables
 from tempora.schemas import ITEMS, ORDERS, SPECS, USERS
-from tempora.session import new_location, workspace
-from tempora.sources.fingerprint import fingerprint
-from tempora.sources.tables import ShopTables, table_path
+from tempora.session import new_location
+from tempora.sources.tables import ShopTables
 
 FEEDS = ("user_changes", "order_changes", "item_changes")
 
@@ -74,28 +73,12 @@ def apply_and_store(
     return commit(spark, location, at.isoformat())
 
 
-def _batch_is_small(feeds: dict[str, DataFrame], at: dt.datetime | None = None) -> bool:
-    """True when the largest batch (or batch ``at``) has few enough rows to broadcast its keys."""
-    sizes = None
-    for v in feeds.values():
-        rows = v if at is None else v.where(F.col("batch_at") == ts_lit(at))
-        c = rows.groupBy("batch_at").count()
-        sizes = c if sizes is None else sizes.unionByName(c)
-    largest = sizes.groupBy("batch_at").agg(F.sum("count").alias("n")).agg(F.max("n").alias("m")).first().m
-    return (largest or 0) <= BROADCAST_ROWS
-
-
 def earliest_batch_snapshot(spark: SparkSession, tables_dir: str) -> str:
     """Apply the earliest batch of the feeds and return the committed snapshot holding the result.
 
-    The snapshot location is derived from the input files, so running again on
-    unchanged inputs finds the committed result instead of applying twice.
+    Every call applies the batch anew to the stored tables.
     """
     t = ShopTables(spark, tables_dir)
-    names = ["user_versions", "order_versions", "item_versions", *FEEDS, "products"]
-    location = f"{workspace(spark)}/tempora/apply_batch/{fingerprint(spark, [table_path(tables_dir, n) for n in names])}"
-    if is_committed(spark, location):
-        return location
     times = batch_times(t)
     if not times:
         raise ValueError("the change feeds hold no batch")
@@ -108,7 +91,7 @@ def earliest_batch_snapshot(spark: SparkSession, tables_dir: str) -> str:
     out = replay(distinct_histories(h), feeds, t.products)
     return write_snapshot(
         spark,
-        location,
+        new_location(spark, "apply_batch"),
         {"users": out.users, "orders": out.orders, "items": out.items, "decisions": out.decisions},
         note=at.isoformat(),
     )

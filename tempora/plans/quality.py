@@ -123,8 +123,8 @@ def duplicate_emails(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 DUPLICATE_EMAILS_SQL = """
-select lower(trim(email)) as email, count(distinct entity_id) as users, min(entity_id) as min_entity_id, max(entity_id) as max_entity_id
-from user_versions where valid_until is null and email is not null and trim(email) <> '' group by 1 having count(distinct entity_id) >= 2
+select lower(trim(email, ' \t\n\v\f\r')) as email, count(distinct entity_id) as users, min(entity_id) as min_entity_id, max(entity_id) as max_entity_id
+from user_versions where valid_until is null and email is not null and trim(email, ' \t\n\v\f\r') <> '' group by 1 having count(distinct entity_id) >= 2
 """
 
 SIZE_LOW, SIZE_HIGH = 1, 3

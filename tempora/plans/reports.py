@@ -38,7 +38,7 @@ _CUR = (
 )
 _SQL_CURRENT = f"""
 with co as {_CUR.format(t='order_versions')}, ci as {_CUR.format(t='item_versions')}, cu as {_CUR.format(t='user_versions')},
-live as (select * from co where lower(trim(status)) is distinct from 'cancelled')
+live as (select * from co where lower(trim(status, ' \t\n\v\f\r')) is distinct from 'cancelled')
 """
 
 
@@ -299,8 +299,8 @@ def cancellation_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 CANCELLATION_RATE_SQL = (
     _SQL_CURRENT
     + """
-select payment_method, count(*) as orders, count(*) filter (where lower(trim(status)) = 'cancelled') as cancelled,
-  (count(*) filter (where lower(trim(status)) = 'cancelled'))::double / count(*) as rate from co group by 1
+select payment_method, count(*) as orders, count(*) filter (where lower(trim(status, ' \t\n\v\f\r')) = 'cancelled') as cancelled,
+  (count(*) filter (where lower(trim(status, ' \t\n\v\f\r')) = 'cancelled'))::double / count(*) as rate from co group by 1
 """
 )
 
@@ -359,7 +359,7 @@ o as (select t.as_of, v.* from t join (select distinct * from order_versions) v
 i as (select t.as_of, v.* from t join (select distinct * from item_versions) v
         on v.valid_from <= t.as_of and (v.valid_until is null or t.as_of < v.valid_until)
       qualify row_number() over (partition by v.entity_id, t.as_of order by v.id desc) = 1),
-lo as (select * from o where lower(trim(status)) is distinct from 'cancelled')
+lo as (select * from o where lower(trim(status, ' \t\n\v\f\r')) is distinct from 'cancelled')
 select t.as_of, (select count(*) from lo where lo.as_of = t.as_of) as orders,
   (select count(*) from i join lo on lo.entity_id = i.order_id and lo.as_of = i.as_of
      where i.as_of = t.as_of and i.quantity is not null and i.unit_price is not null) as lines,
@@ -386,10 +386,13 @@ select as_of, status, count(*) as orders from o group by all
 
 
 def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many current orders have each number of current items (0 included)."""
+    """How many current orders have each number of current items (0 included).
+
+    An item with current rows in two orders counts in both, in each with the highest-id row that names the order.
+    """
     t = ShopTables(spark, tables_dir)
     orders = t.order_versions.where(F.col("valid_until").isNull()).select("entity_id").distinct()
-    items = current_versions(t.item_versions)
+    items = highest_id(t.item_versions.where(F.col("valid_until").isNull()), ["order_id", "entity_id"])
     per = items.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("items"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")
     ).withColumnRenamed("order_id", "entity_id")
@@ -404,8 +407,10 @@ def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 BASKET_SIZE_DISTRIBUTION_SQL = (
     _SQL_CURRENT
     + """
+, placed as (select * from item_versions where valid_until is null
+             qualify row_number() over (partition by order_id, entity_id order by id desc) = 1)
 , s as (select o.entity_id, count(i.entity_id) as items, coalesce(sum(i.quantity), 0) as units
-        from co o left join ci i on i.order_id = o.entity_id group by 1)
+        from co o left join placed i on i.order_id = o.entity_id group by 1)
 select items, count(*) as orders, sum(units) as units from s group by 1
 """
 )

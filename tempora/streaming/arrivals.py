@@ -5,26 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.operators.snapshots import exists, read_text, write_text
-from tempora.session import use_utc, workspace
-from tempora.sources.fingerprint import fingerprint
-from tempora.sources.tables import stream_table, table_path
+from tempora.operators.snapshots import exists, list_children
+from tempora.session import new_location, use_utc
+from tempora.sources.tables import stream_table
 
 FEEDS = ("user_changes", "order_changes", "item_changes")
 LATE_AFTER_HOURS = 4
 
 
-def change_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def change_volume(spark: SparkSession, tables_dir: str, state: str | None = None) -> DataFrame:
     """Per feed, one-hour arrival window and op as stored: changes, and those whose batch is over four hours older.
 
     The stream keeps every change_id it has seen in its state, so a copy that
     arrives later is not counted again, and no watermark drops late rows: each
     row is counted in its own arrival hour whenever it comes.  After every
     micro-batch the complete table of counts is written under the epoch
-    number; the latest one is the answer.
+    number; the latest one is the answer.  ``state`` is the folder of an
+    earlier run to resume; without it everything is counted anew.
     """
     use_utc(spark)
-    state = f"{workspace(spark)}/tempora/change_volume/{fingerprint(spark, [table_path(tables_dir, f) for f in FEEDS])}"
+    state = state or new_location(spark, "change_volume")
     parts = [
         stream_table(spark, tables_dir, f).select(F.lit(f).alias("table_name"), "change_id", "batch_at", "received_at", "op")
         for f in FEEDS
@@ -41,7 +41,6 @@ def change_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         df.select("table_name", F.col("w.start").alias("window_start"), "op", "changes", "late_changes").write.mode(
             "overwrite"
         ).parquet(target)
-        write_text(spark, f"{state}/LATEST", target)
 
     q = (
         counts.writeStream.outputMode("complete")
@@ -51,9 +50,10 @@ def change_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
         .start()
     )
     q.awaitTermination()
-    if not exists(spark, f"{state}/LATEST"):
+    whole = [name for name in list_children(spark, f"{state}/counts") if exists(spark, f"{state}/counts/{name}/_SUCCESS")]
+    if not whole:
         return spark.createDataFrame([], "table_name string, window_start timestamp, op string, changes bigint, late_changes bigint")
-    return spark.read.parquet(read_text(spark, f"{state}/LATEST").strip())
+    return spark.read.parquet(f"{state}/counts/{whole[-1]}")
 
 
 CHANGE_VOLUME_SQL = " union all ".join(

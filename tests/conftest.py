@@ -31,9 +31,7 @@ def spark():
         .getOrCreate()
     )
     if not spark.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="tempora-test-")
-        spark.conf.set("spark.checkpoint.dir", folder)
-        spark.sparkContext.setCheckpointDir(folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tempora-test-"))
     spark.sparkContext.setLogLevel("ERROR")
     yield spark
 

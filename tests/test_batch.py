@@ -78,14 +78,56 @@ def test_dense_ids_equal_a_global_numbering(spark, partitions):
     assert got == [(k, 10 + i) for i, (k,) in enumerate(sorted(keys))]
 
 
-def test_stream_restart_changes_nothing(spark, small_dir):
+def test_numbering_spreads_common_and_far_values(spark):
+    # Made-up keys: half of the rows share one value, and one lies far out.
+    rows = [(1 if i % 2 else i, i) for i in range(4000)] + [(2**50, 4000)]
+    df = spark.createDataFrame(rows, "k bigint, t bigint")
+    got = sorted((r.k, r.t, r.id) for r in dense_ids(df, key="k", ties=["t"]).collect())
+    assert got == [(k, t, i + 1) for i, (k, t) in enumerate(sorted(rows))]
+
+
+def test_stream_stopped_after_any_step_resumes_whole(spark, small_dir, monkeypatch):
+    from tempora.session import new_location
     from tempora.streaming import replay as sr
 
-    first = _rows(sr.stream_apply_items(spark, small_dir), ["id", "entity_id", "valid_from", "valid_until"])
-    again = _rows(sr.stream_apply_items(spark, small_dir), ["id", "entity_id", "valid_from", "valid_until"])
-    assert first == again
-    summary = sr.replay_summary(spark, small_dir).orderBy("batch_at").collect()
-    last = summary[-1]
-    items = sr.stream_apply_items(spark, small_dir)
-    assert last.order_items_total == items.count()
-    assert last.order_items_current == items.where("valid_until is null").count()
+    columns = ["id", "entity_id", "valid_from", "valid_until"]
+    whole = _rows(sr.stream_apply_items(spark, small_dir), columns)
+    write = sr.write_snapshot
+
+    def stopped_before(*args, **kwargs):
+        raise RuntimeError("stopped before the snapshot")
+
+    def stopped_after(*args, **kwargs):
+        write(*args, **kwargs)
+        raise RuntimeError("stopped after the snapshot")
+
+    for stop in (stopped_before, stopped_after):
+        state = new_location(spark, "stopped")
+        monkeypatch.setattr(sr, "write_snapshot", stop)
+        with pytest.raises(Exception, match="stopped"):
+            sr.stream_state(spark, small_dir, state)
+        monkeypatch.setattr(sr, "write_snapshot", write)
+        assert _rows(read_snapshot(spark, sr.stream_state(spark, small_dir, state), "items"), columns) == whole
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_revenue_by_batch_equals_a_reading_of_open_rows(spark, request, which):
+    from tempora.streaming import replay as sr
+
+    tables_dir = request.getfixturevalue(which)
+    rows = {r.batch_at: (r.live_orders, r.revenue) for r in sr.stream_revenue_by_batch(spark, tables_dir).collect()}
+    at = sr.stream_state(spark, tables_dir)
+    orders, items = (read_snapshot(spark, at, n).where("_was_current or _born is not null").collect() for n in ("orders", "items"))
+
+    def current(versions, time):
+        top = {}
+        for v in versions:
+            if (v._born is None or v._born <= time) and (v._closed is None or v._closed > time) and v.id > top.get(v.entity_id, v).id - 1:
+                top[v.entity_id] = v
+        return top
+
+    assert rows
+    for time, got in rows.items():
+        live = {k for k, v in current(orders, time).items() if (v.status or "").strip().lower() != "cancelled"}
+        revenue = sum(v.quantity * v.unit_price for v in current(items, time).values() if v.order_id in live and v.quantity is not None and v.unit_price is not None)
+        assert got == (len(live), revenue), time

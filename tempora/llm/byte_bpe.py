@@ -125,7 +125,7 @@ class ByteBpe:
         return self._split_rare.findall(text)
 
     def encode(self, text: str) -> list[int]:
-        self.pieces.trim()
+        self.pieces.trim(1_000_000)
         self.compatible.trim()
         return [i for ids in map(self.pieces.__getitem__, self.split(text)) for i in ids]
 

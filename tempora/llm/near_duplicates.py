@@ -144,19 +144,26 @@ def _components(documents: DataFrame, heads: DataFrame, width: int, percent: int
     while True:
         found = stored(_open_pairs(shared, full, labels, percent, most), "pairs")
         pairs = found.where("a is not null").select("a", "b").distinct()
-        more = found.where("a is null").limit(1).count() > 0
+        if pairs.isEmpty():
+            return labels
+        more = not found.where("a is null").isEmpty()
         fresh = stored(_confirmed(documents, pairs, width, percent), "links")
-        # Join whole components: the links of this round lead from one component to another.
-        ends = fresh.join(_named(labels, "a", "ca"), "a", "left").join(_named(labels, "b", "cb"), "b", "left")
-        between = components(ends.select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
-        moved = labels.join(between.select(F.col("id").alias("component"), F.col("component").alias("now")), "component", "left")
-        moved = moved.select("id", F.coalesce("now", "component").alias("component"))
-        labels = stored(moved.union(between.join(labels, "id", "left_anti")), "components")
+        if not fresh.isEmpty():
+            labels = _joined(labels, fresh)
         if not more:
             return labels
         most *= 16
 
 
+def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Join whole components along links that lead from one to another."""
+    ends = links.join(_named(labels, "a", "ca"), "a", "left").join(_named(labels, "b", "cb"), "b", "left")
+    between = components(ends.select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
+    moved = labels.join(between.select(F.col("id").alias("component"), F.col("component").alias("now")), "component", "left")
+    moved = moved.select("id", F.coalesce("now", "component").alias("component"))
+    return stored(moved.union(between.join(labels, "id", "left_anti")), "components")
+
+
 def _named(labels: DataFrame, key: str, value: str) -> DataFrame:
     return labels.select(F.col("id").alias(key), F.col("component").alias(value))
 

@@ -1,4 +1,4 @@
-"""Apply one batch of changes to the three type 2 histories, set-based.
+"""The rules by which a batch of changes is applied to the three type 2 histories.
 
 Phases run in this order, each seeing the earlier ones: user inserts, user
 updates, order inserts, item inserts, order updates, order drops with their
@@ -18,29 +18,20 @@ carries the rest from the highest-id current version; drops close without a
 successor.  New versions start at the batch instant and are numbered after the
 largest existing id: inserts first, then updates, each by entity_id.
 
-The work is split in two.  First every change row gets its decision (NULL
-``reason`` means accepted); those decision sets are as small as the batch and
-are check-pointed, which keeps query plans short.  Then each history is
-rewritten once: stored rows are closed by a join with the accepted keys, and
-the new versions are appended.  Every history-side step joins against the
-batch's keys; when the batch's row count is below a threshold those keys are
-broadcast and the histories are only scanned, never shuffled.
+:mod:`tempora.operators.replay` carries them out; here are the types it shares
+with its callers.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempora.functions.ids import dense_ids
-from tempora.functions.versions import highest_id, is_current, ts_lit
-from tempora.schemas import ITEMS, ORDERS, USERS, TableSpec
+from tempora.schemas import ITEM_VERSIONS, ITEMS, ORDER_VERSIONS, ORDERS, USER_VERSIONS, USERS, TableSpec
 
 OPS = ("insert", "update", "drop")
-_LAST = 2**62  # orders rows opened in this batch after every stored id
 
 
 @dataclass(frozen=True)
@@ -50,299 +41,26 @@ class Histories:
     items: DataFrame
 
 
-@dataclass(frozen=True)
-class BatchOutcome:
-    users: DataFrame
-    orders: DataFrame
-    items: DataFrame
-    rejects: DataFrame
-
-
-def _attrs(spec: TableSpec) -> list[str]:
+def attributes(spec: TableSpec) -> list[str]:
     return [c for c in spec.columns if c not in ("id", "entity_id", "valid_from", "valid_until")]
 
 
-def _op(name: str) -> Column:
-    return F.col("op") == F.lit(name)
-
-
-def _open() -> Column:
-    return F.col("reason").isNull()
-
-
-class _Batch:
-    """Helpers bound to one batch: its instant and whether its keys may be broadcast."""
-
-    def __init__(self, at: dt.datetime, small: bool):
-        self.B = ts_lit(at)
-        self.small = small
-
-    def hint(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
-
-    def present(self, big: DataFrame, big_key: str, keys: DataFrame, key: str) -> DataFrame:
-        """Distinct values of ``keys[key]`` that occur in ``big[big_key]``, as column ``key``."""
-        wanted = keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        return big.select(F.col(big_key).alias("_k")).join(self.hint(wanted), "_k").distinct().select(F.col("_k").alias(key))
-
-
-def _flag(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Left-join a boolean ``flag``: True when ``df[key]`` is among ``keys[key]``."""
-    marked = keys.select(key).distinct().withColumn(flag, F.lit(True))
-    return df.join(marked, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def _refuse(df: DataFrame, when: Column, reason: str) -> DataFrame:
-    """Record ``reason`` on still-accepted rows where ``when`` holds (the first reason wins)."""
-    return df.withColumn("reason", F.when(_open() & when, F.lit(reason)).otherwise(F.col("reason")))
-
-
-def _screen(changes: DataFrame, spec: TableSpec) -> DataFrame:
-    op = F.col("op")
-    invalid = F.col("entity_id").isNull() | ~F.coalesce(op.isin(*OPS), F.lit(False))
-    if not spec.droppable:
-        invalid = invalid | (op == F.lit("drop"))
-    copies = F.count(F.lit(1)).over(Window.partitionBy("op", "entity_id"))
-    return changes.withColumn(
-        "reason", F.when(invalid, "invalid_change").when(copies > 1, "duplicate_change").otherwise(F.lit(None).cast("string"))
-    )
-
-
-def _accepted(dec: DataFrame, op: str) -> DataFrame:
-    return dec.where(_open() & _op(op))
-
-
-def _any_in_entity(flag: Column) -> Column:
-    """True when some change row of the same entity in this feed satisfies ``flag``."""
-    return F.max(F.coalesce(flag, F.lit(False)).cast("int")).over(Window.partitionBy("entity_id")) == 1
-
-
-def _decide_users(feed: DataFrame, hu: DataFrame, b: _Batch) -> DataFrame:
-    d = _screen(feed, USERS)
-    d = _flag(d, b.present(hu, "entity_id", d.where(_op("insert")), "entity_id"), "entity_id", "_known")
-    d = _refuse(d, _op("insert") & F.col("_known"), "entity_exists")
-    d = _flag(d, b.present(hu.where(is_current()), "entity_id", d.where(_op("update")), "entity_id"), "entity_id", "_stored")
-    live = F.col("_stored") | _any_in_entity(_open() & _op("insert"))
-    return _refuse(d, _op("update") & ~live, "not_current").drop("_known", "_stored")
-
-
-def _decide_orders(feed: DataFrame, ho: DataFrame, hu: DataFrame, user_inserts: DataFrame, b: _Batch) -> DataFrame:
-    d = _screen(feed, ORDERS)
-    inserts = d.where(_op("insert"))
-    d = _flag(d, b.present(ho, "entity_id", inserts, "entity_id"), "entity_id", "_known")
-    users_live = b.present(hu.where(is_current()), "entity_id", inserts, "user_id").unionByName(
-        user_inserts.select(F.col("entity_id").alias("user_id"))
-    )
-    d = _flag(d, users_live, "user_id", "_parent")
-    d = _refuse(d, _op("insert") & F.col("_known"), "entity_exists")
-    d = _refuse(d, _op("insert") & ~F.col("_parent"), "parent_not_current")
-    d = _flag(d, b.present(ho.where(is_current()), "entity_id", d.where(~_op("insert")), "entity_id"), "entity_id", "_stored")
-    live = F.col("_stored") | _any_in_entity(_open() & _op("insert"))
-    d = _refuse(d, (_op("update") | _op("drop")) & ~live, "not_current")
-    return d.drop("_known", "_parent", "_stored")
-
-
-def _prices(products: DataFrame, changes: DataFrame, b: _Batch) -> DataFrame:
-    wanted = changes.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    return products.select(F.col("id").alias("product_id"), F.col("price").alias("unit_price")).join(
-        b.hint(wanted), "product_id", "left_semi"
-    )
-
-
-def _decide_items(
-    feed: DataFrame, hi: DataFrame, ho: DataFrame, order_inserts: DataFrame, dropped: DataFrame, products: DataFrame, b: _Batch
-) -> DataFrame:
-    d = _screen(feed, ITEMS)
-    inserts = d.where(_op("insert"))
-    d = _flag(d, b.present(hi, "entity_id", inserts, "entity_id"), "entity_id", "_known")
-    orders_live = b.present(ho.where(is_current()), "entity_id", inserts, "order_id").unionByName(
-        order_inserts.select(F.col("entity_id").alias("order_id"))
-    )
-    d = _flag(d, orders_live, "order_id", "_parent")
-    d = d.join(_prices(products, d, b), "product_id", "left")
-    d = _refuse(d, _op("insert") & F.col("_known"), "entity_exists")
-    d = _refuse(d, _op("insert") & ~F.col("_parent"), "parent_not_current")
-    d = _refuse(d, _op("insert") & F.col("unit_price").isNull(), "unknown_product")
-    # current after the cascade: a stored current row, or this batch's insert, whose order was not dropped now
-    stored_live = (
-        hi.where(is_current())
-        .select("entity_id", "order_id")
-        .join(b.hint(d.where(~_op("insert")).select("entity_id").distinct()), "entity_id")
-        .join(dropped, "order_id", "left_anti")
-        .select("entity_id")
-    )
-    d = _flag(d, stored_live, "entity_id", "_stored")
-    d = _flag(d, dropped, "order_id", "_cascaded")
-    live = F.col("_stored") | _any_in_entity(_open() & _op("insert") & ~F.col("_cascaded"))
-    d = _refuse(d, (_op("update") | _op("drop")) & ~live, "not_current")
-    d = _refuse(d, _op("update") & F.col("product_id").isNotNull() & F.col("unit_price").isNull(), "unknown_product")
-    return d.drop("_known", "_parent", "_stored", "_cascaded")
-
-
+#: Every change of the three feeds with its decision: ``reason`` is NULL when it was accepted.
 DECISION_COLUMNS = (
     ["table_name", "change_id", "batch_at", "received_at", "op", "entity_id"]
-    + _attrs(USERS)
-    + _attrs(ORDERS)
-    + _attrs(ITEMS)
+    + attributes(USERS)
+    + attributes(ORDERS)
+    + attributes(ITEMS)
     + ["reason"]
 )
 
 
-def decide(histories: Histories, feeds: dict[str, DataFrame], products: DataFrame, at: dt.datetime, small: bool = True) -> DataFrame:
-    """Every change row of the batch with its decision: ``reason`` NULL when accepted.
-
-    ``feeds`` hold the rows of instant ``at`` for users, orders and items, one
-    row per change_id.  Items carry the catalog ``unit_price`` of their product.
-    The three feeds come back as one DataFrame, told apart by ``table_name``.
-    """
-    b = _Batch(at, small)
-    hu, ho, hi = histories.users, histories.orders, histories.items
-    users = _decide_users(feeds["users"], hu, b)
-    orders = _decide_orders(feeds["orders"], ho, hu, _accepted(users, "insert").select("entity_id"), b)
-    dropped = _accepted(orders, "drop").select(F.col("entity_id").alias("order_id"))
-    items = _decide_items(feeds["items"], hi, ho, _accepted(orders, "insert").select("entity_id"), dropped, products, b)
-    parts = [(users, USERS), (orders, ORDERS), (items, ITEMS)]
-    out = None
-    for d, spec in parts:
-        d = d.withColumn("table_name", F.lit(spec.feed))
-        for c in DECISION_COLUMNS:
-            if c not in d.columns:
-                d = d.withColumn(c, F.lit(None))
-        d = d.select(*DECISION_COLUMNS)
-        out = d if out is None else out.unionByName(d)
-    return _typed(out)
-
-
-def _typed(d: DataFrame) -> DataFrame:
-    from tempora.schemas import ITEM_VERSIONS, ORDER_VERSIONS, USER_VERSIONS
-
+def typed(decisions: DataFrame) -> DataFrame:
+    """Decisions with the attribute types of the histories."""
     types = {f.name: f.dataType for s in (USER_VERSIONS, ORDER_VERSIONS, ITEM_VERSIONS) for f in s.fields}
-    return d.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in d.columns])
+    return decisions.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in decisions.columns])
 
 
 def rejects_of(decisions: DataFrame) -> DataFrame:
     """Refused changes with their first reason."""
-    return decisions.where(~_open()).select("table_name", "change_id", "batch_at", "entity_id", "op", "reason")
-
-
-def _dropped_orders(decisions: DataFrame) -> DataFrame:
-    return (
-        _accepted(decisions.where(F.col("table_name") == ORDERS.feed), "drop")
-        .select(F.col("entity_id").alias("order_id"))
-        .withColumn("_cascade", F.lit(True))
-    )
-
-
-def _live_items(keys: DataFrame, hi: DataFrame, inserted: DataFrame, cascade: DataFrame, b: _Batch) -> DataFrame:
-    """Current item rows (stored, or inserted in this batch) of ``keys`` that the order cascade left open."""
-    stored = (
-        hi.where(is_current())
-        .join(b.hint(keys.select("entity_id").distinct()), "entity_id")
-        .select("entity_id", *_attrs(ITEMS), F.col("id").alias("_ord"))
-    )
-    fresh = inserted.join(keys.select("entity_id").distinct(), "entity_id").withColumn("_ord", F.lit(_LAST))
-    rows = stored.unionByName(fresh).join(cascade, "order_id", "left")
-    return rows.where(F.col("_cascade").isNull()).drop("_cascade")
-
-
-def _base(targets: DataFrame) -> DataFrame:
-    """Per entity, the current row with the highest id (rows opened in this batch count as highest)."""
-    return highest_id(targets, "entity_id", "_ord")
-
-
-def _successors(upd: DataFrame, base: DataFrame, spec: TableSpec) -> DataFrame:
-    """Successor versions: the change's non-NULL mutable values, the rest from ``base``."""
-    b = base.select("entity_id", *[F.col(c).alias(f"_b_{c}") for c in _attrs(spec)])
-    cols = []
-    for c in _attrs(spec):
-        if c == "unit_price":
-            # a named product re-prices the line; otherwise product and price carry forward together
-            cols.append(F.when(F.col("product_id").isNotNull(), F.col("unit_price")).otherwise(F.col("_b_unit_price")).alias(c))
-        elif c in spec.mutable:
-            cols.append(F.coalesce(F.col(c), F.col(f"_b_{c}")).alias(c))
-        else:
-            cols.append(F.col(f"_b_{c}").alias(c))
-    return upd.join(b, "entity_id").select("entity_id", *cols)
-
-
-def _rewrite(
-    history: DataFrame,
-    inserted: DataFrame,
-    successors: DataFrame,
-    moved: DataFrame,
-    gone: DataFrame,
-    spec: TableSpec,
-    b: _Batch,
-    cascade: DataFrame | None = None,
-) -> DataFrame:
-    """The whole new history: stored rows with closings applied, then the numbered new versions.
-
-    ``moved``: entities updated or dropped (all their current rows close).
-    ``gone``: entities dropped (their successor closes too).
-    ``cascade``: dropped orders whose current items close.
-    """
-    start = history.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
-    new = inserted.withColumn("_phase", F.lit(0)).unionByName(successors.withColumn("_phase", F.lit(1)))
-    new = dense_ids(new, key="entity_id", groups=["_phase"], start=start).withColumn("valid_from", b.B)
-    moved = moved.select("entity_id").distinct().withColumn("_moved", F.lit(True))
-    gone = gone.select("entity_id").distinct().withColumn("_gone", F.lit(True))
-    new = new.join(moved, "entity_id", "left").join(gone, "entity_id", "left")
-    stored = history.join(b.hint(moved), "entity_id", "left")
-    closing_new = (F.col("_phase") == 0) & F.coalesce(F.col("_moved"), F.lit(False))
-    closing_stored = F.coalesce(F.col("_moved"), F.lit(False))
-    if cascade is not None:
-        new = new.join(cascade, "order_id", "left")
-        stored = stored.join(b.hint(cascade), "order_id", "left")
-        closing_new = closing_new | ((F.col("_phase") == 0) & F.coalesce(F.col("_cascade"), F.lit(False)))
-        closing_stored = closing_stored | F.coalesce(F.col("_cascade"), F.lit(False))
-    closing_new = closing_new | ((F.col("_phase") == 1) & F.coalesce(F.col("_gone"), F.lit(False)))
-    new = new.withColumn("valid_until", F.when(closing_new, b.B).cast("timestamp"))
-    stored = stored.withColumn("valid_until", F.when(is_current() & closing_stored, b.B).otherwise(F.col("valid_until")))
-    return stored.select(*spec.columns).unionByName(new.select(*spec.columns))
-
-
-def _stored_targets(history: DataFrame, keys: DataFrame, spec: TableSpec, b: _Batch) -> DataFrame:
-    return (
-        history.where(is_current())
-        .join(b.hint(keys.select("entity_id").distinct()), "entity_id")
-        .select("entity_id", *_attrs(spec), F.col("id").alias("_ord"))
-    )
-
-
-def rewrite(histories: Histories, decisions: DataFrame, at: dt.datetime, small: bool = True) -> BatchOutcome:
-    """The three new histories from the batch's decisions (see :func:`decide`)."""
-    b = _Batch(at, small)
-    hu, ho, hi = histories.users, histories.orders, histories.items
-
-    def feed(spec: TableSpec) -> DataFrame:
-        return decisions.where(F.col("table_name") == spec.feed)
-
-    users, orders, items = feed(USERS), feed(ORDERS), feed(ITEMS)
-
-    u_ins = _accepted(users, "insert").select("entity_id", *_attrs(USERS))
-    u_upd = _accepted(users, "update")
-    u_targets = _stored_targets(hu, u_upd, USERS, b).unionByName(
-        u_ins.join(u_upd.select("entity_id"), "entity_id").withColumn("_ord", F.lit(_LAST))
-    )
-    u_succ = _successors(u_upd, _base(u_targets), USERS)
-    users_out = _rewrite(hu, u_ins, u_succ, u_upd, u_upd.limit(0), USERS, b)
-
-    o_ins = _accepted(orders, "insert").select("entity_id", *_attrs(ORDERS))
-    o_upd = _accepted(orders, "update")
-    o_drp = _accepted(orders, "drop")
-    o_targets = _stored_targets(ho, o_upd, ORDERS, b).unionByName(
-        o_ins.join(o_upd.select("entity_id"), "entity_id").withColumn("_ord", F.lit(_LAST))
-    )
-    o_succ = _successors(o_upd, _base(o_targets), ORDERS)
-    o_moved = o_upd.select("entity_id").unionByName(o_drp.select("entity_id"))
-    orders_out = _rewrite(ho, o_ins, o_succ, o_moved, o_drp, ORDERS, b)
-
-    cascade = _dropped_orders(decisions)
-    i_ins = _accepted(items, "insert").select("entity_id", *_attrs(ITEMS))
-    i_upd = _accepted(items, "update")
-    i_drp = _accepted(items, "drop")
-    i_succ = _successors(i_upd, _base(_live_items(i_upd, hi, i_ins, cascade, b)), ITEMS)
-    i_moved = i_upd.select("entity_id").unionByName(i_drp.select("entity_id"))
-    items_out = _rewrite(hi, i_ins, i_succ, i_moved, i_drp, ITEMS, b, cascade=cascade)
-
-    return BatchOutcome(users_out, orders_out, items_out, rejects_of(decisions))
+    return decisions.where(F.col("reason").isNotNull()).select("table_name", "change_id", "batch_at", "entity_id", "op", "reason")

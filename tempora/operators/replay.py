@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
 from tempora.functions.versions import is_current, ts_lit
-from tempora.operators.batch import DECISION_COLUMNS, OPS, Histories, _attrs, _typed
+from tempora.operators.batch import DECISION_COLUMNS, OPS, Histories, attributes, typed
 from tempora.schemas import ITEMS, ORDERS, USERS, TableSpec
 from tempora.session import cut
 
@@ -237,7 +237,7 @@ def _chain(
     starts from.  Mutable values carry forward as the last non-NULL value over
     the entity's updates in batch order.
     """
-    attrs = _attrs(spec)
+    attrs = attributes(spec)
     ins = dec.where(_cand("insert")).select("entity_id", "batch_at", *attrs).withColumn("_phase", F.lit(0))
     upd = dec.where(_cand("update")).select("entity_id", "batch_at", *attrs).withColumn("_phase", F.lit(1))
     seed = base.select("entity_id", *attrs).withColumn("batch_at", _always()).withColumn("_phase", F.lit(-1))
@@ -367,4 +367,4 @@ def replay(histories: Histories, feeds: dict[str, DataFrame], products: DataFram
                 d = d.withColumn(c, F.lit(None))
         d = d.select(*DECISION_COLUMNS)
         decisions = d if decisions is None else decisions.unionByName(d)
-    return Replayed(users_out, orders_out, items_out, _typed(decisions))
+    return Replayed(users_out, orders_out, items_out, typed(decisions))

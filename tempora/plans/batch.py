@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
 from tempora.functions.versions import current_versions, is_current, ts_lit
-from tempora.operators.batch import Histories, decide, rejects_of, rewrite
+from tempora.operators.batch import Histories, rejects_of
 from tempora.operators.replay import replay
-from tempora.operators.snapshots import commit, is_committed, read_snapshot, read_table, write_snapshot, write_tables
+from tempora.operators.snapshots import read_snapshot, write_snapshot
 from tempora.schemas import ITEMS, ORDERS, SPECS, USERS
 from tempora.session import new_location
 from tempora.sources.tables import ShopTables
@@ -46,33 +46,6 @@ def _utc(x: dt.datetime) -> dt.datetime:
     return x.replace(tzinfo=dt.timezone.utc) if x.tzinfo is None else x.astimezone(dt.timezone.utc)
 
 
-def apply_and_store(
-    spark: SparkSession,
-    h: Histories,
-    feeds: dict[str, DataFrame],
-    products: DataFrame,
-    at: dt.datetime,
-    location: str,
-    small: bool,
-    dedupe: bool,
-) -> str:
-    """Apply the feed rows of instant ``at`` and commit the result as a snapshot at ``location``.
-
-    The snapshot holds ``decisions`` (every change with its reason, NULL when
-    accepted) and the three new histories.  Decisions are written first and
-    read back, which cuts the plan; the histories are then written together.
-    ``dedupe`` removes repeated stored rows (needed only for raw input tables).
-    """
-    this = {k: v.where(F.col("batch_at") == ts_lit(at)) for k, v in feeds.items()}
-    write_tables(spark, location, {"decisions": decide(h, this, products, at, small)})
-    out = rewrite(h, read_table(spark, location, "decisions"), at, small)
-    tables = {"users": out.users, "orders": out.orders, "items": out.items}
-    if dedupe:
-        tables = {k: v.dropDuplicates(["id"]) for k, v in tables.items()}
-    write_tables(spark, location, tables)
-    return commit(spark, location, at.isoformat())
-
-
 def earliest_batch_snapshot(spark: SparkSession, tables_dir: str) -> str:
     """Apply the earliest batch of the feeds and return the committed snapshot holding the result.
 

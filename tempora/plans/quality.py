@@ -289,39 +289,23 @@ where entity_id is not null group by batch_at, op, entity_id having count(*) >=
 def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that arrived after later batches had started, with how many batches late.
 
-    The number of batch instants up to each arrival is a running count over
-    instants and arrivals sorted together; the sort is split by hour and the
-    hours are stitched with a small running total, so no task sees all rows.
+    The batch calendar, one instant per batch, goes to every task as one array; each change counts its matches there.
     """
     t = ShopTables(spark, tables_dir)
     changes = None
     for feed in FEEDS:
         c = getattr(t, feed).select("change_id", "batch_at", "received_at").dropDuplicates(["change_id"]).withColumn("table_name", F.lit(feed))
         changes = c if changes is None else changes.unionByName(c)
-    batches = changes.select(F.col("batch_at").alias("ts")).distinct()
-    ordinal = Window.orderBy("ts")
-    # the batch calendar is one row per batch instant
-    numbered = batches.withColumn("_k", F.row_number().over(ordinal))
-
-    events = batches.select("ts", F.lit(1).alias("_is_batch"), F.lit(None).cast("string").alias("table_name"), F.lit(None).cast("bigint").alias("change_id")).unionByName(
-        changes.select(F.col("received_at").alias("ts"), F.lit(0).alias("_is_batch"), "table_name", "change_id")
-    )
-    events = events.withColumn("_hour", F.date_trunc("hour", "ts"))
-    per_hour = events.groupBy("_hour").agg(F.sum("_is_batch").alias("_n"))
-    hour_before = per_hour.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).drop("_n")
-    within = Window.partitionBy("_hour").orderBy("ts", F.col("_is_batch").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    upto = (
-        events.withColumn("_c", F.sum("_is_batch").over(within))
-        .join(F.broadcast(hour_before), "_hour")
-        .where(F.col("_is_batch") == 0)
-        .select("table_name", "change_id", (F.col("_off") + F.col("_c")).alias("_k_recv"))
-    )
-    own = changes.join(numbered.select(F.col("ts").alias("batch_at"), F.col("_k").alias("_k_own")), "batch_at")
+    calendar = None
+    for feed in FEEDS:
+        c = getattr(t, feed).select("batch_at")
+        calendar = c if calendar is None else calendar.unionByName(c)
+    calendar = calendar.agg(F.collect_set("batch_at").alias("_batches"))
+    missed = F.filter("_batches", lambda b: (b > F.col("batch_at")) & (b <= F.col("received_at")))
     return (
-        own.join(upto, ["table_name", "change_id"])
-        .withColumn("batches_late", (F.col("_k_recv") - F.col("_k_own")).cast("bigint"))
+        changes.where(F.col("received_at") > F.col("batch_at"))
+        .crossJoin(F.broadcast(calendar))
+        .withColumn("batches_late", F.size(missed).cast("bigint"))
         .where(F.col("batches_late") >= 1)
         .select(
             "table_name",

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
 from tempora.functions.versions import (
+    by_entity,
     current_versions,
     highest_id,
     line_revenue,
@@ -322,11 +323,14 @@ def _instants(v: DataFrame, first: str, last: str) -> DataFrame:
 
 
 def revenue_as_of(spark: SparkSession, tables_dir: str, first: str = SNAPSHOT_FIRST, last: str = SNAPSHOT_LAST) -> DataFrame:
-    """Live orders, lines and revenue of the order book at each month start, rebuilt from the histories."""
+    """Live orders, lines and revenue of the order book at each month start, rebuilt from the histories.
+
+    Versions are shuffled once by entity and only then repeated for each month.
+    """
     t = ShopTables(spark, tables_dir)
-    orders = highest_id(_instants(t.order_versions.select("id", "entity_id", "status", "valid_from", "valid_until"), first, last), ["entity_id", "as_of"])
+    orders = highest_id(_instants(by_entity(t.order_versions.select("id", "entity_id", "status", "valid_from", "valid_until")), first, last), ["entity_id", "as_of"])
     items = highest_id(
-        _instants(t.item_versions.select("id", "entity_id", "order_id", "quantity", "unit_price", "valid_from", "valid_until"), first, last),
+        _instants(by_entity(t.item_versions.select("id", "entity_id", "order_id", "quantity", "unit_price", "valid_from", "valid_until")), first, last),
         ["entity_id", "as_of"],
     )
     live = orders.where(not_cancelled()).select(F.col("entity_id").alias("order_id"), "as_of")
@@ -611,6 +615,7 @@ def basket_pairs(spark: SparkSession, tables_dir: str, min_orders: int = MIN_ORD
     """
     t = ShopTables(spark, tables_dir)
     baskets = _sales_lines(t).select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+    baskets = cut(baskets)  # read five times below
     n = baskets.agg(F.count_distinct("order_id").alias("_n"))
     singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"))
     frequent = singles.where(F.col("_c") >= min_orders)

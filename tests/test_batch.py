@@ -1,18 +1,14 @@
-"""The batch apply: closed-form multi-batch replay against the one-batch-at-a-time engine, and the loaders."""
-
-import tempfile
-import uuid
+"""The batch apply against a plain reading of its rules, and the loaders."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
-from tempora.functions.versions import ts_lit
-from tempora.operators.batch import Histories
-from tempora.operators.replay import replay
 from tempora.operators.snapshots import read_snapshot
 from tempora.plans import batch as b
+from tempora.schemas import SPECS
 from tempora.sources.tables import ShopTables
+from tempora.streaming import replay as sr
+from tests.batches import read_batches
 from tests.oracle import assert_same, duck
 
 
@@ -20,27 +16,49 @@ def _rows(df, cols):
     return sorted(map(tuple, df.select(*cols).collect()), key=repr)
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_replay_equals_batch_after_batch(spark, request, which):
-    tables_dir = request.getfixturevalue(which)
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def case(spark, request):
+    """A tables folder with a plain reading of all its batches, and of the earliest one."""
+    tables_dir = request.getfixturevalue(request.param)
     t = ShopTables(spark, tables_dir)
-    times = [b._utc(x) for x in b.batch_times(t)][:3]
-    feeds = b.feed_rows(t)
-    start = b.distinct_histories(b.histories(t))
-    root = tempfile.mkdtemp(prefix="seq-")
-    h = start
-    for i, at in enumerate(times):
-        loc = b.apply_and_store(spark, h, feeds, t.products, at, f"{root}/{i}", small=True, dedupe=False)
-        h = Histories(*(read_snapshot(spark, loc, n) for n in ("users", "orders", "items")))
-        if i == 0:
-            first_rejects = read_snapshot(spark, loc, "decisions").where("reason is not null")
-    chosen = {k: v.where(F.col("batch_at") <= ts_lit(times[-1])) for k, v in feeds.items()}
-    r = replay(start, chosen, t.products)
-    for name, cols in (("users", h.users.columns), ("orders", h.orders.columns), ("items", h.items.columns)):
-        assert _rows(getattr(r, name), cols) == _rows(getattr(h, name), cols), name
-    replayed_first = r.decisions.where((F.col("batch_at") == ts_lit(times[0])) & F.col("reason").isNotNull())
-    cols = ["table_name", "change_id", "entity_id", "op", "reason"]
-    assert _rows(replayed_first, cols) == _rows(first_rejects, cols)
+    rows = lambda df: [r.asDict() for r in df.collect()]
+    stored = {spec.name: rows(getattr(t, spec.history)) for spec in SPECS}
+    feeds = {spec.name: rows(getattr(t, spec.feed)) for spec in SPECS}
+    prices = {r.id: r.price for r in t.products.collect()}
+    first = min(c["batch_at"] for changes in feeds.values() for c in changes)
+    earliest = {name: [c for c in changes if c["batch_at"] == first] for name, changes in feeds.items()}
+    return tables_dir, read_batches(stored, feeds, prices), read_batches(stored, earliest, prices)
+
+
+def _values(dicts, cols):
+    return sorted((tuple(d[c] for c in cols) for d in dicts), key=repr)
+
+
+REFUSED = ["table_name", "change_id", "entity_id", "op", "reason"]
+
+
+def test_all_batches_equal_a_plain_reading(spark, case):
+    tables_dir, want, _ = case
+    at = sr.stream_state(spark, tables_dir)
+    for spec in SPECS:
+        assert _rows(read_snapshot(spark, at, spec.name), spec.columns) == _values(want.histories[spec.name], spec.columns), spec.name
+    assert _rows(read_snapshot(spark, at, "decisions").where("reason is not null"), REFUSED) == _values(want.refused, REFUSED)
+
+
+def test_earliest_batch_equals_a_plain_reading(spark, case):
+    tables_dir, _, want = case
+    at = b.earliest_batch_snapshot(spark, tables_dir)
+    for spec in SPECS:
+        assert _rows(read_snapshot(spark, at, spec.name), spec.columns) == _values(want.histories[spec.name], spec.columns), spec.name
+    assert _rows(read_snapshot(spark, at, "decisions").where("reason is not null"), REFUSED) == _values(want.refused, REFUSED)
+
+
+def test_what_batches_did_equals_a_plain_reading(spark, case):
+    tables_dir, want, _ = case
+    assert want.moves and want.repriced
+    for job, rows in ((sr.batch_diff, want.moves), (sr.product_price_changes_applied, want.repriced)):
+        got = job(spark, tables_dir)
+        assert _rows(got, got.columns) == _values(rows, got.columns), job.__name__
 
 
 def test_earliest_batch_jobs_are_consistent(spark, small_dir):
@@ -88,7 +106,6 @@ def test_numbering_spreads_common_and_far_values(spark):
 
 def test_stream_stopped_after_any_step_resumes_whole(spark, small_dir, monkeypatch):
     from tempora.session import new_location
-    from tempora.streaming import replay as sr
 
     columns = ["id", "entity_id", "valid_from", "valid_until"]
     whole = _rows(sr.stream_apply_items(spark, small_dir), columns)
@@ -112,8 +129,6 @@ def test_stream_stopped_after_any_step_resumes_whole(spark, small_dir, monkeypat
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_revenue_by_batch_equals_a_reading_of_open_rows(spark, request, which):
-    from tempora.streaming import replay as sr
-
     tables_dir = request.getfixturevalue(which)
     rows = {r.batch_at: (r.live_orders, r.revenue) for r in sr.stream_revenue_by_batch(spark, tables_dir).collect()}
     at = sr.stream_state(spark, tables_dir)

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.versions import by_entity, current_versions, is_current, normalized
+from tempora.operators.snapshots import read_snapshot, write_snapshot
 from tempora.schemas import (
+    SPECS,
     CITIES,
     GENDERS,
     ITEMS,
@@ -18,6 +20,7 @@ from tempora.schemas import (
     SHIPPING_CITIES,
     USERS,
 )
+from tempora.session import new_location
 from tempora.sources.tables import ShopTables
 
 DATE_FIRST, DATE_LAST = dt.date(2020, 1, 1), dt.date(2025, 1, 1)
@@ -382,3 +385,50 @@ union all select distinct 'item_versions', id, 'order_id', order_id from item_ve
 union all select distinct 'item_versions', id, 'product_id', product_id from item_versions
   where product_id is not null and product_id not in (select id from products)
 """
+
+
+def _in_sequence(versions: DataFrame) -> DataFrame:
+    """Versions that follow each other: each starts no earlier than those before it and ends where the next one starts."""
+    w = Window.partitionBy("entity_id").orderBy("id")
+    v = by_entity(versions).withColumns({"_from": F.max("valid_from").over(w.rowsBetween(Window.unboundedPreceding, 0)), "_last": F.lead("id").over(w).isNull()})
+    own_end = F.when(F.col("valid_until").isNotNull(), F.greatest("valid_until", "_from"))
+    return v.withColumn("_until", F.when(F.col("_last"), own_end).otherwise(F.lead("_from").over(w)))
+
+
+def repair_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three histories with their validity repaired, and list every version with its repaired validity.
+
+    Afterwards an entity's versions have no gaps, overlaps or surplus current rows, and items of dropped orders are closed.
+    The stored tables stay as they are; the repaired ones form a new snapshot.
+    """
+    t = ShopTables(spark, tables_dir)
+    users, orders, items = (_in_sequence(getattr(t, spec.history)) for spec in SPECS)
+    dropped = orders.where(F.col("_last") & F.col("_until").isNotNull()).select(F.col("entity_id").alias("order_id"), F.col("_until").alias("_dropped"))
+    closing = F.when(F.col("_last") & F.col("_until").isNull() & F.col("_dropped").isNotNull(), F.greatest("_dropped", "_from"))
+    items = items.join(dropped, "order_id", "left").withColumn("_until", F.coalesce("_until", closing))
+    changed = ~(F.col("valid_from").eqNullSafe(F.col("_from")) & F.col("valid_until").eqNullSafe(F.col("_until")))
+    tables = {}
+    for spec, v in zip(SPECS, (users, orders, items)):
+        validity = {"valid_from": F.col("_from"), "valid_until": F.col("_until")}
+        tables[spec.history] = v.select(*(validity.get(c, F.col(c)).alias(c) for c in spec.columns), changed.alias("repaired"))
+    location = write_snapshot(spark, new_location(spark, "repaired"), tables)
+    out = None
+    for name in tables:
+        rows = read_snapshot(spark, location, name).select(F.lit(name).alias("table_name"), "id", "entity_id", "valid_from", "valid_until", "repaired")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+_REPAIRED = """select *, max(valid_from) over w as f, lead(id) over w is null as last from (select distinct * from {t}) window w as (partition by entity_id order by id)"""
+_ENDED = "select *, case when last then case when valid_until is not null then greatest(valid_until, f) end else lead(f) over (partition by entity_id order by id) end as u from ({x})"
+REPAIR_HISTORIES_SQL = f"""
+with us as ({_ENDED.format(x=_REPAIRED.format(t='user_versions'))}), os as ({_ENDED.format(x=_REPAIRED.format(t='order_versions'))}),
+i as ({_ENDED.format(x=_REPAIRED.format(t='item_versions'))}),
+it as (select i.* exclude (u), case when i.last and i.u is null and d.u is not null then greatest(d.u, i.f) else i.u end as u
+       from i left join os d on d.entity_id = i.order_id and d.last),
+x as (select 'user_versions' as table_name, id, entity_id, f, u, valid_from, valid_until from us
+      union all select 'order_versions', id, entity_id, f, u, valid_from, valid_until from os
+      union all select 'item_versions', id, entity_id, f, u, valid_from, valid_until from it)
+select table_name, id, entity_id, f as valid_from, u as valid_until,
+  x.valid_from is distinct from f or x.valid_until is distinct from u as repaired from x
+"""

@@ -373,6 +373,66 @@ from t
 """
 
 
+def order_book_movements(spark: SparkSession, tables_dir: str, first: str = SNAPSHOT_FIRST, last: str = SNAPSHOT_LAST) -> DataFrame:
+    """Each month's change in the revenue of the order book, split by what caused it.
+
+    Causes, first match wins: the item's order is new, dropped, cancelled or reinstated; the item was added or removed; or
+    its line changed.  Revenue at one month start plus all amounts is the revenue at the next.
+    """
+    t = ShopTables(spark, tables_dir)
+    orders = highest_id(_instants(by_entity(t.order_versions.select("id", "entity_id", "status", "valid_from", "valid_until")), first, last), ["entity_id", "as_of"])
+    orders = cut(orders.select(F.col("entity_id").alias("order_id"), "as_of", not_cancelled().alias("live")))
+    items = highest_id(
+        _instants(by_entity(t.item_versions.select("id", "entity_id", "order_id", "quantity", "unit_price", "valid_from", "valid_until")), first, last),
+        ["entity_id", "as_of"],
+    )
+    value = F.when(F.col("live"), F.coalesce(line_revenue(), F.lit(0))).otherwise(0).cast(TOTAL_MONEY)
+    states = cut(items.join(orders, ["order_id", "as_of"], "left").select("entity_id", "as_of", "order_id", value.alias("value")))
+    lo, hi = ts_lit(first), ts_lit(last)
+    month_before = F.add_months("as_of", -1).cast("timestamp")
+    before = states.where(F.col("as_of") < hi).select("entity_id", F.col("as_of").alias("from_at"), F.col("order_id").alias("_o0"), F.col("value").alias("_v0"))
+    after = states.where(F.col("as_of") > lo).select("entity_id", month_before.alias("from_at"), F.col("order_id").alias("_o1"), F.col("value").alias("_v1"))
+    change = F.coalesce("_v1", F.lit(0)) - F.coalesce("_v0", F.lit(0))
+    moved = before.join(after, ["entity_id", "from_at"], "full").withColumn("_amount", change).where("_amount != 0").withColumn("order_id", F.coalesce("_o1", "_o0"))
+    moved = moved.join(orders.select("order_id", F.col("as_of").alias("from_at"), F.col("live").alias("_l0")), ["order_id", "from_at"], "left")
+    moved = moved.join(orders.select("order_id", month_before.alias("from_at"), F.col("live").alias("_l1")), ["order_id", "from_at"], "left")
+    cause = (
+        F.when(F.col("_l0").isNull(), "new_order")
+        .when(F.col("_l1").isNull(), "dropped_order")
+        .when(F.col("_l0") & ~F.col("_l1"), "cancelled")
+        .when(~F.col("_l0") & F.col("_l1"), "reinstated")
+        .when(F.col("_o0").isNull(), "added_item")
+        .when(F.col("_o1").isNull(), "removed_item")
+        .otherwise("changed_item")
+    )
+    return (
+        moved.groupBy("from_at", cause.alias("cause"))
+        .agg(F.count(F.lit(1)).alias("items"), F.sum("_amount").cast(TOTAL_MONEY).alias("amount"))
+        .select("from_at", "cause", F.add_months("from_at", 1).cast("timestamp").alias("to_at"), "items", "amount")
+    )
+
+
+ORDER_BOOK_MOVEMENTS_SQL = f"""
+with t as ({_SQL_INSTANTS}),
+o as (select t.as_of, v.entity_id, lower(trim(status, ' \t\n\v\f\r')) is not distinct from 'cancelled' as cancelled
+      from t join order_versions v on v.valid_from <= t.as_of and (v.valid_until is null or t.as_of < v.valid_until)
+      qualify row_number() over (partition by v.entity_id, t.as_of order by v.id desc) = 1),
+i as (select t.as_of, v.* from t join item_versions v on v.valid_from <= t.as_of and (v.valid_until is null or t.as_of < v.valid_until)
+      qualify row_number() over (partition by v.entity_id, t.as_of order by v.id desc) = 1),
+x as (select i.as_of, i.entity_id, i.order_id, case when not o.cancelled then coalesce(i.quantity * i.unit_price, 0) else 0 end as value
+      from i left join o on o.entity_id = i.order_id and o.as_of = i.as_of),
+p as (select as_of as from_at, as_of + interval 1 month as to_at from t where as_of < timestamptz '2025-01-01 00:00:00+00'),
+e as (select distinct p.*, x.entity_id from p join x on x.as_of in (p.from_at, p.to_at)),
+d as (select e.*, a.order_id as o0, b.order_id as o1, coalesce(b.value, 0) - coalesce(a.value, 0) as amount
+      from e left join x a on a.entity_id = e.entity_id and a.as_of = e.from_at left join x b on b.entity_id = e.entity_id and b.as_of = e.to_at)
+select d.from_at, d.to_at, count(*) as items, sum(amount) as amount,
+  case when f.entity_id is null then 'new_order' when g.entity_id is null then 'dropped_order' when g.cancelled and not f.cancelled then 'cancelled'
+       when f.cancelled and not g.cancelled then 'reinstated' when o0 is null then 'added_item' when o1 is null then 'removed_item' else 'changed_item' end as cause
+from d left join o f on f.entity_id = coalesce(o1, o0) and f.as_of = d.from_at left join o g on g.entity_id = coalesce(o1, o0) and g.as_of = d.to_at
+where amount <> 0 group by all
+"""
+
+
 def monthly_status_snapshot(spark: SparkSession, tables_dir: str, first: str = SNAPSHOT_FIRST, last: str = SNAPSHOT_LAST) -> DataFrame:
     """Orders in each status (as stored) at each month start."""
     t = ShopTables(spark, tables_dir)

@@ -15,6 +15,7 @@ CASES = [
     (q.late_changes, q.LATE_CHANGES_SQL),
     (q.item_price_drift, q.ITEM_PRICE_DRIFT_SQL),
     (q.unknown_references, q.UNKNOWN_REFERENCES_SQL),
+    (q.repair_histories, q.REPAIR_HISTORIES_SQL),
 ]
 
 

@@ -15,6 +15,7 @@ CASES = [
     (r.order_lines_current, r.ORDER_LINES_CURRENT_SQL),
     (r.cancellation_rate, r.CANCELLATION_RATE_SQL),
     (r.revenue_as_of, r.REVENUE_AS_OF_SQL),
+    (r.order_book_movements, r.ORDER_BOOK_MOVEMENTS_SQL),
     (r.monthly_status_snapshot, r.MONTHLY_STATUS_SNAPSHOT_SQL),
     (r.basket_size_distribution, r.BASKET_SIZE_DISTRIBUTION_SQL),
     (r.repeat_customers, r.REPEAT_CUSTOMERS_SQL),

@@ -30,6 +30,8 @@ SKETCH_BITS = 1024
 DOUBT = 0.1
 BLOCK = 2048
 PARITY_BITS = 2048
+#: Parts that the copies of one text are dealt into.
+SHARES = 256
 _FILTER_BITS = 1 << 24
 
 _rng = np.random.default_rng(20240501)
@@ -107,18 +109,20 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     rows get equal results.
     """
     rows = stored(signatures(documents, width), "signatures")
-    named = rows.where("doc_id is not null and same is not null")
-    classes = named.groupBy("same").agg(F.min("doc_id").alias("first"))
+    named = rows.where("doc_id is not null and same is not null").withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)))
+    # A class is gathered by shares, so one with very many copies is no task's job alone.
+    classes = named.groupBy("same", "share").agg(F.min("doc_id").alias("first")).groupBy("same").agg(F.min("first").alias("first"), F.collect_list("share").alias("shares"))
+    classes = stored(classes, "classes")
+    firsts = classes.select("same", F.col("first").alias("doc_id"))
     heads = stored(
-        named.select("doc_id", "n_shingles", "same", "bands", "sketch", "parity").join(classes, "same").where("doc_id = first").dropDuplicates(["doc_id", "same"])
+        named.select("doc_id", "n_shingles", "same", "bands", "sketch", "parity").join(firsts, ["same", "doc_id"]).dropDuplicates(["same", "doc_id"])
         .select(F.col("doc_id").alias("id"), "n_shingles", "bands", "sketch", "parity"),
         "heads",
     )
-    merged = _components(documents, heads, width, percent)
-    firsts = named.select("doc_id", "same").join(classes, "same").select(F.col("doc_id").alias("id"), F.col("first"))
-    # A repeated id may stand for several texts; all classes it belongs to are then one.
-    joined = firsts.groupBy("id").agg(F.min("first").alias("first"))
-    result = joined.join(merged.withColumnRenamed("id", "first"), "first", "left").select("id", F.coalesce("component", "first").alias("component_id"))
+    merged = _components(documents, heads, width, percent).withColumnRenamed("id", "first")
+    placed = classes.join(merged, "first", "left").select("same", F.explode("shares").alias("share"), F.coalesce("component", "first").alias("component_id"))
+    # A repeated id may stand for several texts; the lowest of their components is then its own.
+    result = named.select(F.col("doc_id").alias("id"), "same", "share").join(placed, ["same", "share"]).groupBy("id").agg(F.min("component_id").alias("component_id"))
     out = rows.select("doc_id", "n_shingles").join(result, F.col("doc_id") == F.col("id"), "left")
     component = F.coalesce("component_id", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

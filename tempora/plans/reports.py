@@ -536,7 +536,10 @@ def rfm_scores(spark: SparkSession, tables_dir: str, reference: dt.date = REFERE
     ranked = cut(_tie_rank(ranked, "frequency", False, "_bf"))
     ranked = _tie_rank(ranked, "monetary", False, "_bm")
     n = base.agg(F.count(F.lit(1)).alias("_n"))
-    score = lambda b: (F.lit(1) + F.floor(F.lit(5) * F.col(b) / F.col("_n"))).cast("int")
+
+    def score(b: str):
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(b) / F.col("_n"))).cast("int")
+
     return ranked.crossJoin(F.broadcast(n)).select(
         "user_id",
         F.col("recency_days").cast("int").alias("recency_days"),

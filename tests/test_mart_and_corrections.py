@@ -1,11 +1,12 @@
-"""The reporting layer, the values of orders over time, and batches taken back."""
+"""The reporting layer, the values of orders over time, batches taken back, and daily loads."""
 
 import datetime as dt
 
 import pytest
 
 from tempora.operators.snapshots import read_snapshot
-from tempora.plans import mart, order_values, withdrawal
+from tempora.plans import daily, mart, order_values, withdrawal
+from tempora.plans.batch import feed_rows
 from tempora.schemas import SPECS
 from tempora.sources.tables import ShopTables
 from tests.batches import read_batches
@@ -37,14 +38,19 @@ def test_later_versions_cover_earlier_ones(spark):
     assert [tuple(r) for r in got] == [(7, day(1), day(3), "a"), (7, day(3), day(5), "b"), (7, day(5), None, "a")]
 
 
-@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_withdrawn_batch_equals_a_plain_reading(spark, request, which):
-    tables_dir = request.getfixturevalue(which)
+def plain_tables(spark, tables_dir):
     t = ShopTables(spark, tables_dir)
     rows = lambda df: [r.asDict() for r in df.collect()]
     stored = {spec.name: rows(getattr(t, spec.history)) for spec in SPECS}
     feeds = {spec.name: rows(getattr(t, spec.feed)) for spec in SPECS}
-    prices = {r.id: r.price for r in t.products.collect()}
+    return stored, feeds, {r.id: r.price for r in t.products.collect()}
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_withdrawn_batch_equals_a_plain_reading(spark, request, which):
+    tables_dir = request.getfixturevalue(which)
+    stored, feeds, prices = plain_tables(spark, tables_dir)
+    rows = lambda df: [r.asDict() for r in df.collect()]
     times = sorted({c["batch_at"] for changes in feeds.values() for c in changes})
     at = times[len(times) // 3]
     less = {name: [c for c in changes if c["batch_at"] != at] for name, changes in feeds.items()}
@@ -64,3 +70,30 @@ def test_withdrawn_batch_equals_a_plain_reading(spark, request, which):
                 want.add((spec.history, key, "removed" if key not in b else "restored" if key not in a else "changed"))
     got = withdrawal.withdraw_batch(spark, tables_dir, at).collect()
     assert want and len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def test_daily_loads_equal_applying_all_that_arrived(spark, small_dir, tmp_path):
+    stored, feeds, prices = plain_tables(spark, small_dir)
+    state = f"file://{tmp_path}/loads"
+    t, done = ShopTables(spark, small_dir), [None]
+    spark_feeds = feed_rows(t)
+    days = daily.arrivals_by_day(spark_feeds)
+    day = lambda c: c["received_at"].date()
+    assert [r.load_date for r in days] == sorted({day(c) for changes in feeds.values() for c in changes})
+    load = lambda r: daily.load_day(spark, t, spark_feeds, r, done[-1], f"{state}/{r.load_date}")
+    for r in days[:4]:
+        done.append(load(r))
+    got = [read_snapshot(spark, place, "figures").first() for place in done[1:]]
+    seen = None
+    for r in got:
+        arrived = {name: [c for c in changes if day(c) <= r.load_date] for name, changes in feeds.items()}
+        new = {(name, c["change_id"]): c["batch_at"] for name, changes in arrived.items() for c in changes if day(c) == r.load_date}
+        want = read_batches(stored, arrived, prices)
+        counts = [n for spec in SPECS for v in [want.histories[spec.name]] for n in (len(v), sum(x["valid_until"] is None for x in v))]
+        late = sum(seen is not None and at <= seen for at in new.values())
+        assert tuple(r) == (r.load_date, len(new), late, len(want.refused), *counts)
+        for spec in SPECS:
+            versions = read_snapshot(spark, f"{state}/{r.load_date}", spec.name).select(*spec.columns).collect()
+            assert sorted(map(tuple, versions), key=repr) == sorted((tuple(v[c] for c in spec.columns) for v in want.histories[spec.name]), key=repr)
+        seen = max([*new.values(), *([seen] if seen else [])])
+    assert sum(r.late_changes for r in got) and load(days[3]) == done[-1] and read_snapshot(spark, done[-1], "figures").first() == got[-1]

@@ -125,8 +125,8 @@ def _fresh(rows: DataFrame, spec, at: dt.datetime) -> DataFrame:
     )
 
 
-def initial_load(spark: SparkSession, tables_dir: str, at: dt.datetime = LOAD_AT) -> str:
-    """Start fresh histories from each entity's current row, parents first, and write them as one snapshot.
+def initial_load(spark: SparkSession, tables_dir: str, at: dt.datetime = LOAD_AT, only: tuple[str, ...] = ("users", "orders", "items", "rejects")) -> str:
+    """Start fresh histories from each entity's current row, parents first, and write those in ``only`` as one snapshot.
 
     Orders need a loaded user and items a loaded order and a known product;
     refused rows are kept with their reason.  Prices come from the catalog.
@@ -148,32 +148,28 @@ def initial_load(spark: SparkSession, tables_dir: str, at: dt.datetime = LOAD_AT
         .unionByName(items_no_order.select(F.lit("item_versions").alias("table_name"), "entity_id", F.lit("parent_not_current").alias("reason")))
         .unionByName(items_no_product.select(F.lit("item_versions").alias("table_name"), "entity_id", F.lit("unknown_product").alias("reason")))
     )
-    return write_snapshot(
-        spark,
-        new_location(spark, "initial_load"),
-        {
-            "users": _fresh(users, USERS, at),
-            "orders": _fresh(orders_ok, ORDERS, at),
-            "items": _fresh(items_ok.withColumn("unit_price", F.col("_price")), ITEMS, at),
-            "rejects": rejects,
-        },
-        note=at.isoformat(),
-    )
+    loaded = {
+        "users": _fresh(users, USERS, at),
+        "orders": _fresh(orders_ok, ORDERS, at),
+        "items": _fresh(items_ok.withColumn("unit_price", F.col("_price")), ITEMS, at),
+        "rejects": rejects,
+    }
+    return write_snapshot(spark, new_location(spark, "initial_load"), {name: loaded[name] for name in only}, note=at.isoformat())
 
 
 def initial_load_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh users history: each user's current row, ids 1..n by entity_id, valid from the load instant."""
-    return read_snapshot(spark, initial_load(spark, tables_dir), "users")
+    return read_snapshot(spark, initial_load(spark, tables_dir, only=("users",)), "users")
 
 
 def initial_load_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh orders history holding the orders whose user was loaded."""
-    return read_snapshot(spark, initial_load(spark, tables_dir), "orders")
+    return read_snapshot(spark, initial_load(spark, tables_dir, only=("orders", "rejects")), "orders")
 
 
 def initial_load_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A fresh order items history, priced from the catalog, holding the items of loaded orders."""
-    return read_snapshot(spark, initial_load(spark, tables_dir), "items")
+    return read_snapshot(spark, initial_load(spark, tables_dir, only=("items", "rejects")), "items")
 
 
 # ---------------------------------------------------------------- snapshot write

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from tempora.llm.common import arrow_pass, covered, word_hashes
 
 #: A repeat counts from this many words; the share of a text that repeats may cover; the longest one allowed.
-SHORTEST, MOST_COVERED, LONGEST = 10, 0.5, 400
+#: All copies count as covered, so a fifth is a tenth of the text said twice.  Every word they cover also lies in a
+#: repeated run of three words: a share near the base rules' half would refuse nothing that those let through.
+SHORTEST, MOST_COVERED, LONGEST = 10, 0.2, 100
 SYMBOLS = "#*$%&|<>"
 _BLANK = " \t\n\v\f\r"
 _WORDS_AT_ONCE = 400_000

@@ -164,6 +164,19 @@ def test_repetition_figures(docs, rows):
         assert not longest or (max(runs(longest).values()) > 1 and max(runs(longest + 1).values()) == 1)
 
 
+def test_long_repeats_fail_texts_that_pass_the_base_rules(spark):
+    word = iter(f"w{i}" for i in range(100_000))
+    text = lambda n: [next(word) for _ in range(n)]
+    # Size of the text, of a passage that it holds twice, and whether it stays.
+    cases = [(1300, 300, False), (400, 60, False), (5000, 120, False), (400, 15, True), (5000, 90, True), (400, 0, True)]
+    rows = []
+    for i, (size, passage, _) in enumerate(cases):
+        again = text(passage)
+        rows.append((i, " ".join(again + text(size - 2 * passage) + again), "xx", "s", 0))
+    got = by_id(repetition.judge(spark.createDataFrame(rows, SCHEMA)))
+    assert [(got[i].base_failed, got[i].kept) for i in range(len(cases))] == [(False, kept) for *_, kept in cases]
+
+
 def test_language_toxicity_and_resampling(spark):
     # Invented languages told apart by their letters; invented insults; invented junk.
     r = random.Random(2)

@@ -33,7 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Credentials that one owner alone has are replaced; examples that many share stay."""
+    """Credentials that only a few owners have are replaced; examples that many share stay."""
     return secrets.redacted(docs, "concat_ws('/', source, lang)", "source")
 
 

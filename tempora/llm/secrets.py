@@ -1,9 +1,10 @@
 """Find credentials in texts, and tell live-looking ones from examples by who owns copies of them.
 
 Everything runs as SQL expressions.  Fixed patterns give the base findings.  Every candidate's value is hashed, and its
-distinct repositories and owners are counted over the whole corpus: a value in many owners' texts is a copied example,
-a value that one owner alone has is likely a live credential.  That also decides on long mixed tokens outside any
-assignment, which no pattern could call a secret by itself.
+distinct repositories and owners are counted over the different texts of the whole corpus: a value that many owners
+wrote into texts of their own is a copied example, a value that few have is likely a live credential, however often one
+text with it was copied.  That also decides on long mixed tokens outside any assignment, which no pattern could call a
+secret by itself.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ KINDS = [
     ("owned", r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Z0-9+/_-]*[a-z])()([A-Za-z0-9+/_-]{24,})", 0, 24),
 ]
 BASE = [kind for kind, *_ in KINDS[:3]]
-#: A value that texts of more owners hold is an example.
-OWNERS = 1
+#: A value that different texts of more owners, in more repositories, hold is an example.  Two or three may share a live one.
+SHARED = 4
 _MARK = "\x01"
 _FINDING = "struct<kind: string, start: long, stop: long, value: string>"
 
@@ -59,22 +60,25 @@ def scan(documents: DataFrame, repository: str = "source", owner: str = "source"
     """Stored, for every row: ``row`` (a number), ``doc_id`` and its ``secrets`` with kind, start, stop, owners, repositories and ``live``.
 
     ``repository`` and ``owner`` are SQL expressions over the documents; a missing owner counts as an owner of its own
-    for each repository.  ``live`` is true if at most ``OWNERS`` owners have the value.  Missing texts are empty.
+    for each repository.  Copies of one text count once, for one of the places that have it.  ``live`` is true if at most
+    ``SHARED`` owners or at most ``SHARED`` repositories have the value.  Missing texts are empty.
     Long mixed tokens are listed only if live and not inside another finding.
     """
     text = F.coalesce("text", F.lit(""))
     found = F.concat(*(findings(text, kind, pattern, least) for kind, pattern, _, least in KINDS))
     rows = stored(
-        documents.select("doc_id", F.expr(repository).cast("string").alias("repository"), F.expr(owner).cast("string").alias("owner"), found.alias("found"))
+        documents.select("doc_id", F.expr(repository).cast("string").alias("repository"), F.expr(owner).cast("string").alias("owner"), F.xxhash64("text").alias("text"), found.alias("found"))
         .withColumn("found", F.transform("found", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["stop"].alias("stop"), F.xxhash64(x["value"]).alias("hash"))))
         .withColumn("row", F.monotonically_increasing_id()),
         "secrets",
     )
-    candidates = rows.select("row", "repository", "owner", F.inline("found"))
-    places = candidates.select("hash", "repository", F.coalesce("owner", "repository").alias("owner")).distinct()
-    spread = places.groupBy("hash", "owner").agg(F.count("repository").alias("n")).groupBy("hash").agg(F.count("owner").alias("owners"), F.sum("n").alias("repositories"))
+    candidates = rows.select("row", "repository", F.coalesce("owner", "repository").alias("owner"), "text", F.inline("found"))
+    # Drawn anew for each text, so that an owner who copies everything doesn't get all texts.
+    place = F.struct(F.xxhash64("text", "owner", "repository").alias("draw"), "owner", "repository")
+    places = candidates.groupBy("hash", "text").agg(F.min(place).alias("place")).select("hash", "place.owner", "place.repository")
+    spread = places.groupBy("hash").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories"))
     known = candidates.select("row", "kind", "start", "stop", "hash").join(spread, "hash")
-    live = F.col("owners") <= OWNERS
+    live = F.least("owners", "repositories") <= SHARED
     secret = F.struct("start", F.array_position(F.lit([k for k, *_ in KINDS]), F.col("kind")).alias("rank"), "kind", "stop", "owners", "repositories", live.alias("live"))
     listed = known.where((F.col("kind") != "owned") | live).groupBy("row").agg(F.sort_array(F.collect_list(secret)).alias("all"))
     inside = lambda x: (x["kind"] != "owned") | ~F.exists("all", lambda y: (y["kind"] != "owned") & (y["start"] < x["stop"]) & (x["start"] < y["stop"]))
@@ -88,7 +92,7 @@ def span_list(secrets: Column) -> Column:
 
 
 def redacted(documents: DataFrame, repository: str = "source", owner: str = "source", instead: str = "[secret]") -> DataFrame:
-    """The documents, all columns, with every live secret replaced; examples that several owners share stay.
+    """The documents, all columns, with every live secret replaced; examples that many owners share stay.
 
     Rows are matched by id and text, so repeated rows are treated alike; ``n_chars``, if there, is counted anew.
     """

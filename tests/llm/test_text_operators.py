@@ -141,17 +141,32 @@ def test_secrets_and_their_owners(spark):
     # Made-up credentials: one in several owners' texts, one that a single owner has, one too short.
     example, own, bare = "abcdef123456", "Zx81LmNq77", "Qw3rTy8uIoP1aSdF6gHjKl9zXc"
     texts = [f"é😀 password = '{example}'", f"Secret:{example} AKIA{'A' * 16}", f"token={own} token=abc {'0f' * 12}", f"see {bare} now", None]
+    texts += [f"token={example} {i}" for i in range(5, 8)]
     df = spark.createDataFrame([(i, t, "en", f"s{i}", 0) for i, t in enumerate(texts)], SCHEMA)
     got = {r.doc_id: [(s.kind, s.start, s.stop, s.live) for s in r.secrets] for r in secrets.scan(df).collect()}
     assert got == {
         0: [("assign", 3, 27, False)], 1: [("assign", 0, 19, False), ("access", 20, 40, True)],
         2: [("assign", 0, 16, True), ("hex", 27, 51, True)], 3: [("owned", 4, 30, True)], 4: [],
+        **{i: [("assign", 0, 18, False)] for i in range(5, 8)},
     }
     clean = by_id(secrets.redacted(df))
     assert clean[0].text == texts[0] and clean[2].text == "[secret] token=abc [secret]" and clean[3].text == "see [secret] now"
     assert clean[4].text is None and clean[3].n_chars == len(clean[3].text)
 
 
+def test_copies_and_few_owners_leave_a_secret_live(spark):
+    # Made-up credentials: in one text that ten owners copied, in texts of two owners, in ten forks of one repository,
+    # and in texts of ten owners.
+    copied, two, forked, example = "Qw3rTy8uIoP1aSdF6gHjKl9zX1", "Qw3rTy8uIoP1aSdF6gHjKl9zX2", "Qw3rTy8uIoP1aSdF6gHjKl9zX3", "Qw3rTy8uIoP1aSdF6gHjKl9zX4"
+    rows = [(f"see {copied} now", f"r{i}", f"o{i}") for i in range(10)]
+    rows += [(f"{i} has {two} too", f"r{i}", f"o{i}") for i in range(2)]
+    rows += [(f"fork {i} has {forked}", "r", f"o{i}") for i in range(10)]
+    rows += [(f"sample {i} is {example}", f"r{i}", f"o{i}") for i in range(10)]
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, repository string, owner string")
+    clean = by_id(secrets.redacted(df, "repository", "owner"))
+    assert ["[secret]" in clean[i].text for i in range(32)] == [True] * 22 + [False] * 10
+
+
 def test_repetition_figures(docs, rows):
     got = by_id(repetition.judge(docs))
     for i, t, *_ in rows:

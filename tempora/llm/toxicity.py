@@ -20,8 +20,9 @@ from tempora.llm.common import Cache, arrow_pass, labelled_sample, slot_sums
 SLOTS = 1 << 20
 #: Labelled documents used for fitting, at most.
 SAMPLE = 20_000
-#: Features kept, at most, and how clearly each must separate the classes (standard deviations).
-FEATURES, CLEARLY = 3000, 8.0
+#: Features kept, at most, and how clearly each must separate the classes (standard deviations).  Chance alone seldom
+#: reaches four; with a few hundred labels, a term that only some toxic documents hold doesn't reach much more.
+FEATURES, CLEARLY = 3000, 4.0
 
 _WORD = re.compile(r"[^\W\d_]+")
 

@@ -219,6 +219,21 @@ def test_language_toxicity_and_resampling(spark):
     assert np.mean([drawn[i].selected for i in range(900) if i % 7]) > 0.98
 
 
+def test_few_labels_teach_many_insults(spark):
+    # Invented words; each toxic document holds one of ten invented insults.
+    r = random.Random(3)
+    word = lambda letters, n: "".join(r.choice(letters) for _ in range(n))
+    insults, rows = [word("klmnopqrst", 8) for _ in range(10)], []
+    for i in range(800):
+        words = [word("abcde", 5) for _ in range(40)]
+        rows.append((i, " ".join(words + [insults[i // 8 % 10]] * (i % 8 == 0)), "aa", "s", 0))
+    df = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, 1, int(i % 8 == 0)) for i in range(400)], "doc_id long, quality int, toxic int")
+    got = by_id(toxicity.severity(df, toxicity.train(df, labels)))
+    assert np.mean([got[i].toxic for i in range(400, 800, 8)]) > 0.9
+    assert np.mean([got[i].toxic for i in range(400, 800) if i % 8]) < 0.05
+
+
 def test_ties_at_the_cut(spark):
     df = spark.createDataFrame([(i, float(i // 10)) for i in range(100)], "doc_id long, draw double")
     assert sorted(r.doc_id for r in importance.top_k(df, 25).where("selected").collect()) == [70, 71, 72, 73, 74, *range(80, 100)]

@@ -1,8 +1,8 @@
-"""Remove passages that an earlier document already holds, found with suffix trees split by prefix.
+"""Remove passages that an earlier document already holds, found by suffixes dealt out by prefix.
 
-A suffix is the text from one word on.  Suffixes are dealt out by their first words: a prefix that too many suffixes
-share is extended by another word, so every group fits into memory.  Each group is one subtree; sorted suffixes with a
-common beginning of ``width`` words hang below one deep internal node, which is a passage that repeats.
+A suffix is the text from one word on, of which only the first ``width`` words count, as a hash.  Suffixes are dealt out
+by their first words: a prefix that too many suffixes share is extended by another word, up to three.  In each group,
+called a subtree, equal hashes are a passage that repeats.
 
 A block is a range of document ids.  It sends each different suffix once, however often it holds it, so a passage that
 a third of all documents share reaches its subtree once a block.

@@ -1,8 +1,8 @@
 """Remove passages that an earlier document already holds, found by suffixes dealt out by prefix.
 
 A suffix is the text from one word on, of which only the first ``width`` words count, as a hash.  Suffixes are dealt out
-by their first words: a prefix that too many suffixes share is extended by another word, up to three.  In each group,
-called a subtree, equal hashes are a passage that repeats.
+by their first words: a prefix that too many suffixes share is extended by another word, up to three, and then split
+by the hash.  In each group, called a subtree, equal hashes are a passage that repeats.
 
 A block is a range of document ids.  It sends each different suffix once, however often it holds it, so a passage that
 a third of all documents share reaches its subtree once a block.
@@ -42,7 +42,11 @@ def suffixes(text: bytes, width: int) -> np.ndarray:
 
 
 def subtrees(counts: np.ndarray, most: int) -> np.ndarray:
-    """The subtree of each cell.  A prefix with over ``most`` suffixes is extended; small neighbours share a subtree."""
+    """The first subtree of each cell, and at the end the number of subtrees.
+
+    A prefix with over ``most`` suffixes is extended; small neighbours share a subtree.  A cell that is still too large
+    has several subtrees: all numbers up to the next cell's.
+    """
     sums = np.concatenate([[0], np.cumsum(counts)])
     nodes = [(0, _CELLS)]
     cuts = []
@@ -54,13 +58,15 @@ def subtrees(counts: np.ndarray, most: int) -> np.ndarray:
             size = (b - a) >> _BITS
             nodes += [(i, i + size) for i in range(a, b, size)]
     cuts = sorted(cuts) + [_CELLS]
-    tree, number, held = np.zeros(_CELLS, np.int64), 0, 0
+    tree, number, held, parts = np.zeros(_CELLS + 1, np.int64), 0, 0, 1
     for a, b in zip(cuts, cuts[1:]):
         n = sums[b] - sums[a]
         if held and held + n > most:
-            number, held = number + 1, 0
+            number, held = number + parts, 0
         tree[a:b] = number
         held += n
+        parts = max(1, -(-held // most))
+    tree[_CELLS] = number + parts
     return tree
 
 
@@ -96,6 +102,7 @@ def without_repeats(documents: DataFrame, width: int = WIDTH, subtree: int = SUB
 
 def _sent(batches, tree: np.ndarray, width: int):
     """Each block's different suffixes, a row for each subtree they go to."""
+    parts = (tree[np.searchsorted(tree, tree[:-1], side="right")] - tree[:-1]).astype(np.uint64)
 
     def rows(keys, owners):
         keys, owners = np.concatenate(keys), np.concatenate(owners)
@@ -105,12 +112,14 @@ def _sent(batches, tree: np.ndarray, width: int):
         new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
         keys, owners = keys[new], owners[new]
         cells = (keys >> _LOW).astype(np.int64)
-        trees = tree[cells]
+        # The hash's upper bits choose among a cell's subtrees, so equal suffixes meet and the order stays.
+        part = (((keys >> np.uint64(16)) & np.uint64(0xFFFFFFFF)) * parts[cells]) >> np.uint64(32)
+        trees = tree[cells] + part.astype(np.int64)
         cuts = np.flatnonzero((np.diff(trees) != 0) | (np.diff(owners) != 0)) + 1
         out = []
         low = keys.view(np.uint8).reshape(-1, 8)[:, :6]
         for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-            first = np.searchsorted(tree, trees[a])
+            first = _first_cell(tree, trees[a])
             out.append((trees[a], owners[a], np.bincount(cells[a:b] - first).astype(np.uint32).tobytes(), low[a:b].tobytes()))
         for i in range(0, len(out), 256):
             columns = zip(*out[i : i + 256])
@@ -132,9 +141,14 @@ def _sent(batches, tree: np.ndarray, width: int):
         yield from rows(keys, owners)
 
 
+def _first_cell(tree: np.ndarray, number: int) -> int:
+    """The first cell of a subtree."""
+    return np.searchsorted(tree, tree[np.searchsorted(tree, number, side="right") - 1])
+
+
 def _repeats(table: pa.Table, tree: np.ndarray) -> pa.Table:
     """Of one subtree, the suffixes that begin like one of an earlier block, by the block that holds them."""
-    first = np.searchsorted(tree, table["tree"][0].as_py())
+    first = _first_cell(tree, table["tree"][0].as_py())
     keys, owners = [], []
     for block, cells, low in zip(table["block"].to_pylist(), table["cells"].to_pylist(), table["low"].to_pylist()):
         wide = np.zeros((len(low) // 6, 8), np.uint8)

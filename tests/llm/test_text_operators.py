@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -93,6 +94,22 @@ def test_repeated_passages(docs, rows):
         assert (got[i].n_words, got[i].n_removed, got[i].remaining is None) == (len(w), len(out), t is None)
 
 
+def test_passages_that_begin_alike_are_split(spark):
+    # Made-up log lines: all begin with the same three words, every tenth repeats an earlier one.
+    lines = [f"job has ended {i - 9 if i % 10 == 9 else i} of" for i in range(3000)]
+    counts = np.bincount([int(k >> np.uint64(48)) for t in lines for k in repeated_passages.suffixes(t.encode(), 5)], minlength=1 << 15)
+    tree = repeated_passages.subtrees(counts, 100)
+    batch = pa.RecordBatch.from_arrays([pa.array([i // 1000 for i in range(3000)]), pa.array(lines)], ["block", "text"])
+    held = collections.Counter()
+    for sent in repeated_passages._sent([batch], tree, 5):
+        for number, low in zip(sent["tree"].to_pylist(), sent["low"].to_pylist()):
+            held[number] += len(low) // 6
+    assert sum(held.values()) == 2700 and max(held.values()) < 200
+    df = spark.createDataFrame([(i, t, "xx", "s", 0) for i, t in enumerate(lines)], SCHEMA)
+    got = repeated_passages.without_repeats(df, width=5, subtree=100, block=1000).collect()
+    assert {x.document.doc_id for x in got if x.n_removed} == set(range(9, 3000, 10))
+
+
 def test_byte_bpe_equals_tiktoken(docs, rows):
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks())
     other = tiktoken.Encoding("other", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})

@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempora.functions.ids import dense_ids
 from tempora.llm.common import arrow_pass, stored, utf8, window_hashes, word_hashes
 from tempora.llm.graph import components
 
@@ -300,8 +301,18 @@ def _full_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
 def one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns, without near duplicates: of each group the one with the smallest id stays.
 
-    Repeated rows count as duplicates, rows without an id stay.
+    Repeated rows count as duplicates, rows without an id stay.  If an id stands for several texts, all but one of them
+    come after all other documents, so each stays unless another document is like it.
     """
-    kept = near_duplicates(documents, width, percent).where("kept and doc_id is not null").select("doc_id").distinct()
-    unnamed = documents.where("doc_id is null")
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(documents.columns).union(unnamed)
+    digest = F.xxhash64("text")
+    texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), digest.alias("digest"))
+    several = texts.groupBy("doc_id").agg(F.min("digest").alias("first"), F.max("digest").alias("most")).where("first < most")
+    more = texts.join(several, "doc_id").where("digest > first").select("doc_id", "digest").distinct()
+    more = dense_ids(stored(more, "more_texts"), key="doc_id", ties=["digest"], start=texts.agg((F.max("doc_id") + 1).alias("start")), id_col="key")
+    more = stored(more, "more_texts")
+
+    rows = documents.where("doc_id is not null").select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), F.col("doc_id").cast("long"), digest.alias("digest"), "text")
+    rows = rows.join(more, ["doc_id", "digest"], "left").select("document", F.coalesce("key", "doc_id").alias("key"), "text")
+    kept = near_duplicates(rows.select(F.col("key").alias("doc_id"), "text"), width, percent).where("kept").select(F.col("doc_id").alias("key")).distinct()
+    left = rows.select("document", "key").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("document.*")
+    return left.union(documents.where("doc_id is null"))

@@ -4,25 +4,33 @@ A suffix is the text from one word on, of which only the first ``width`` words c
 by their first words: a prefix that too many suffixes share is extended by another word, up to three, and then split
 by the hash.  In each group, called a subtree, equal hashes are a passage that repeats.
 
-A block is a range of document ids.  It sends each different suffix once, however often it holds it, so a passage that
-a third of all documents share reaches its subtree once a block.
+A block is a range of document ids with about equally much text.  It sends each different suffix once, however often it
+holds it, so a passage that a third of all documents share reaches its subtree once a block.
+
+Suffixes travel in packs, each with the block of every suffix.  A task deals what it has gathered to at most ``FAN``
+packs; if there are more subtrees or blocks than that, packs are gathered and dealt again.  So the number of packs follows
+the amount of text, in whatever order the documents come.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tempora.llm.common import arrow_pass, covered, slot_sums, utf8, window_hashes, word_hashes
+from tempora.llm.common import arrow_pass, covered, slot_sums, stored, utf8, window_hashes, word_hashes
 
 WIDTH = 13
-#: Suffixes that a subtree and a block of documents hold, about.
-SUBTREE, BLOCK = 500_000, 1_000_000
+#: Suffixes that a subtree holds, and characters that a block of documents holds, about.
+SUBTREE, BLOCK = 500_000, 4_000_000
+#: Packs that a task deals to at a time, and suffixes that it gathers before.
+FAN, GATHERED = 1024, 2_000_000
 #: Up to three words tell prefixes apart, each by five bits of its hash.
 _WORDS, _BITS = 3, 5
 _CELLS = 1 << (_WORDS * _BITS)
@@ -70,7 +78,7 @@ def subtrees(counts: np.ndarray, most: int) -> np.ndarray:
     return tree
 
 
-def without_repeats(documents: DataFrame, width: int = WIDTH, subtree: int = SUBTREE, block: int = BLOCK) -> DataFrame:
+def without_repeats(documents: DataFrame, width: int = WIDTH, subtree: int = SUBTREE, block: int = BLOCK, fan: int = FAN) -> DataFrame:
     """``document struct, remaining string, n_words long, n_removed long`` for every row; the struct holds all its columns.
 
     A word goes if it lies in a run of ``width`` words that also stands in a document with a smaller id.  What repeats
@@ -87,77 +95,137 @@ def without_repeats(documents: DataFrame, width: int = WIDTH, subtree: int = SUB
         return table
 
     named = documents.where("doc_id is not null").select("doc_id", "text")
-    counts = slot_sums(named, count, 1, _CELLS)[0]
-    tree = subtrees(counts, subtree)
-    blocks = int(counts.sum() // block) + 1
-    cuts = named.agg(F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)] or [1.0], max(10_000, 20 * blocks))).first()[0] or []
-    number = F.expr(f"size(filter(array({', '.join(f'{int(c)}L' for c in sorted(set(cuts)))}), c -> c < doc_id))")
-
-    found = arrow_pass(named.select(number.alias("block"), "text"), lambda batches: _sent(batches, tree, width), "tree long, block int, cells binary, low binary")
-    repeated = found.groupBy("tree").applyInArrow(lambda table: _repeats(table, tree), "block int, keys binary")
-    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"), F.when(F.col("doc_id").isNull(), F.lit(0)).otherwise(number).alias("block"))
+    tree = subtrees(slot_sums(named, count, 1, _CELLS)[0], subtree)
+    edges = first_ids(named, block)
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("document"))
+    rows = in_blocks(rows.withColumn("id", F.col("document.doc_id").cast("double")), edges)
+
+    texts = rows.where("id is not null").select("block", F.col("document.text").alias("text"))
+    found = dealt(sent(texts, tree, width, fan), lambda keys, owners: subtree_of(keys, tree), int(tree[-1]), fan)
+    repeated = found.groupBy("to").applyInArrow(lambda table: _repeats(table, steps(len(edges) + 1, fan)[0]), PACK)
+    repeated = dealt(repeated, lambda keys, owners: owners, len(edges) + 1, fan)
     schema = StructType([rows.schema["document"], StructField("remaining", StringType()), StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return rows.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(lambda left, right: _removed(left, right, width), schema)
+    return rows.select("document", "block").groupBy("block").cogroup(repeated.groupBy("to")).applyInArrow(lambda left, right: _removed(left, right, width), schema)
 
 
-def _sent(batches, tree: np.ndarray, width: int):
-    """Each block's different suffixes, a row for each subtree they go to."""
-    parts = (tree[np.searchsorted(tree, tree[:-1], side="right")] - tree[:-1]).astype(np.uint64)
+def first_ids(named: DataFrame, size: int) -> list[float]:
+    """The ids at which blocks begin, but for the first block: one number for each ``size`` characters of text.
+
+    A running sum of text lengths in the order of ids decides, so a block holds about ``size`` characters or one longer
+    document, wherever the long documents are.
+    """
+    lengths = named.groupBy("doc_id").agg(F.coalesce(F.sum(F.char_length("text")), F.lit(0)).alias("n"))
+    lengths = stored(lengths.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "lengths")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    bases = lengths.groupBy("part").agg(F.sum("n").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
+    end = F.col("base") + F.sum("n").over(Window.partitionBy("part").orderBy("doc_id"))
+    blocks = lengths.join(F.broadcast(bases), "part").select("doc_id", F.floor(end / size).alias("block"))
+    return sorted(set(map(float, blocks.groupBy("block").agg(F.min("doc_id").alias("first")).toArrow()["first"].to_pylist())))[1:]
+
+
+def in_blocks(rows: DataFrame, edges: list[float]) -> DataFrame:
+    """Replace the number ``id`` by the ``block`` it belongs to; rows without an id are spread over all blocks."""
+    anywhere = F.pmod(F.xxhash64("document"), F.lit(len(edges) + 1))
+    if not edges:
+        return rows.withColumn("block", F.lit(0).cast("long"))
+    found = Bucketizer(splits=[float("-inf"), *edges, float("inf")], inputCol="id", outputCol="place", handleInvalid="keep").transform(rows)
+    return found.withColumn("block", F.when(F.col("id").isNull(), anywhere).otherwise(F.col("place").cast("long"))).drop("place")
+
 
-    def rows(keys, owners):
-        keys, owners = np.concatenate(keys), np.concatenate(owners)
-        order = np.lexsort((keys, owners))
-        keys, owners = keys[order], owners[order]
-        new = np.ones(len(keys), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1])
-        keys, owners = keys[new], owners[new]
-        cells = (keys >> _LOW).astype(np.int64)
-        # The hash's upper bits choose among a cell's subtrees, so equal suffixes meet and the order stays.
-        part = (((keys >> np.uint64(16)) & np.uint64(0xFFFFFFFF)) * parts[cells]) >> np.uint64(32)
-        trees = tree[cells] + part.astype(np.int64)
-        cuts = np.flatnonzero((np.diff(trees) != 0) | (np.diff(owners) != 0)) + 1
-        out = []
-        low = keys.view(np.uint8).reshape(-1, 8)[:, :6]
-        for a, b in zip([0, *cuts], [*cuts, len(keys)]):
-            first = _first_cell(tree, trees[a])
-            out.append((trees[a], owners[a], np.bincount(cells[a:b] - first).astype(np.uint32).tobytes(), low[a:b].tobytes()))
-        for i in range(0, len(out), 256):
-            columns = zip(*out[i : i + 256])
-            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["tree", "block", "cells", "low"])
+#: Suffixes under way to ``to``, with the block of each.
+PACK = "to long, keys binary, owners binary"
 
+
+def steps(targets: int, fan: int) -> list[int]:
+    """How many neighbouring targets share a pack after each dealing; one in the end."""
+    sizes = [1]
+    while sizes[0] * fan < targets:
+        sizes.insert(0, sizes[0] * fan)
+    return sizes
+
+
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on, which compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(planes, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
+def _packs(keys: list[np.ndarray], owners: list[np.ndarray], target: Callable, step: int) -> Iterator[pa.RecordBatch]:
+    """One pack for each ``step`` targets; what a block holds several times goes once."""
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    order = np.lexsort((owners, keys))
+    keys, owners = keys[order], owners[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (owners[1:] != owners[:-1]))
+    keys, owners = keys[new], owners[new]
+    to = target(keys, owners) // step
+    order = np.argsort(to, kind="stable")
+    keys, owners, to = keys[order], owners[order], to[order]
+    cuts = [0, *(np.flatnonzero(np.diff(to)) + 1), len(keys)]
+    for i in range(0, len(cuts) - 1, 256):
+        part = list(zip(cuts[i : i + 256], cuts[i + 1 : i + 257]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([to[a] for a, _ in part], pa.int64()), pa.array([_planes(keys[a:b]) for a, b in part], pa.binary()), pa.array([_planes(owners[a:b]) for a, b in part], pa.binary())],
+            ["to", "keys", "owners"],
+        )
+
+
+def _gathered(found: Iterable[tuple[np.ndarray, np.ndarray]], target: Callable, step: int) -> Iterator[pa.RecordBatch]:
     keys, owners, held = [], [], 0
-    for batch in batches:
-        for number, text in zip(batch.column("block").to_pylist(), utf8(batch.column("text"))):
-            found = suffixes(text, width)
-            if len(found):
-                keys.append(found)
-                owners.append(np.full(len(found), number, np.int32))
-                held += len(found)
-            if held >= 2 * BLOCK:
-                yield from rows(keys, owners)
-                keys, owners, held = [], [], 0
+    for key, owner in found:
+        if len(key):
+            keys.append(key)
+            owners.append(owner)
+            held += len(key)
+        if held >= GATHERED:
+            yield from _packs(keys, owners, target, step)
+            keys, owners, held = [], [], 0
     if held:
-        yield from rows(keys, owners)
+        yield from _packs(keys, owners, target, step)
 
 
-def _first_cell(tree: np.ndarray, number: int) -> int:
-    """The first cell of a subtree."""
-    return np.searchsorted(tree, tree[np.searchsorted(tree, number, side="right") - 1])
+def subtree_of(keys: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """The subtree of each suffix: a cell has all numbers up to the next one's, chosen by the hash's upper bits."""
+    cells = (keys >> _LOW).astype(np.int64)
+    parts = (tree[np.searchsorted(tree, tree[:-1], side="right")] - tree[:-1]).astype(np.uint64)
+    part = (((keys >> np.uint64(16)) & np.uint64(0xFFFFFFFF)) * parts[cells]) >> np.uint64(32)
+    return tree[cells] + part.astype(np.int64)
 
 
-def _repeats(table: pa.Table, tree: np.ndarray) -> pa.Table:
-    """Of one subtree, the suffixes that begin like one of an earlier block, by the block that holds them."""
-    first = _first_cell(tree, table["tree"][0].as_py())
-    keys, owners = [], []
-    for block, cells, low in zip(table["block"].to_pylist(), table["cells"].to_pylist(), table["low"].to_pylist()):
-        wide = np.zeros((len(low) // 6, 8), np.uint8)
-        wide[:, :6] = np.frombuffer(low, np.uint8).reshape(-1, 6)
-        counts = np.frombuffer(cells, np.uint32)
-        upper = np.repeat(np.arange(first, first + len(counts), dtype=np.uint64), counts)
-        keys.append(wide.view(np.uint64).ravel() | (upper << _LOW))
-        owners.append(np.full(len(low) // 6, block, np.int32))
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
+def sent(texts: DataFrame, tree: np.ndarray, width: int, fan: int) -> DataFrame:
+    """The suffixes of ``block, text``, dealt for the first time."""
+
+    def work(batches):
+        found = (
+            (keys, np.full(len(keys), number, np.int32))
+            for batch in batches
+            for number, text in zip(batch.column("block").to_pylist(), utf8(batch.column("text")))
+            for keys in [suffixes(text, width)]
+        )
+        return _gathered(found, lambda keys, owners: subtree_of(keys, tree), steps(int(tree[-1]), fan)[0])
+
+    return arrow_pass(texts, work, PACK)
+
+
+def dealt(packs: DataFrame, target: Callable, targets: int, fan: int) -> DataFrame:
+    """Gather and deal packs again until each is for one target."""
+    for step in steps(targets, fan)[1:]:
+
+        def work(batches, step=step):
+            found = ((_numbers(k, np.uint64), _numbers(o, np.int32)) for batch in batches for k, o in zip(batch.column("keys").to_pylist(), batch.column("owners").to_pylist()))
+            return _gathered(found, target, step)
+
+        packs = arrow_pass(packs.repartition("to"), work, PACK)
+    return packs
+
+
+def _repeats(table: pa.Table, step: int) -> pa.Table:
+    """Of one subtree, the suffixes that begin like one of an earlier block, in packs for the blocks that hold them."""
+    keys = np.concatenate([_numbers(k, np.uint64) for k in table["keys"].to_pylist()])
+    owners = np.concatenate([_numbers(o, np.int32) for o in table["owners"].to_pylist()])
     order = np.lexsort((owners, keys))
     keys, owners = keys[order], owners[order]
     # A run of equal keys is a node as deep as the width; all blocks but its first hold a repeat.
@@ -165,14 +233,8 @@ def _repeats(table: pa.Table, tree: np.ndarray) -> pa.Table:
     run = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     least = owners[run[np.searchsorted(run, later, side="right") - 1]]
     later = later[owners[later] > least]
-    keys, owners = keys[later], owners[later]
-    order = np.argsort(owners, kind="stable")
-    keys, owners = keys[order], owners[order]
-    cuts = [0, *(np.flatnonzero(np.diff(owners)) + 1), len(keys)] if len(keys) else [0]
-    return pa.table({
-        "block": pa.array([owners[a] for a in cuts[:-1]], pa.int32()),
-        "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-    })
+    packs = _packs([keys[later]], [owners[later]], lambda keys, owners: owners.astype(np.int64), step) if len(later) else []
+    return pa.Table.from_batches(packs, pa.schema([("to", pa.int64()), ("keys", pa.binary()), ("owners", pa.binary())]))
 
 
 def _removed(rows: pa.Table, repeated: pa.Table, width: int) -> pa.Table:
@@ -188,7 +250,7 @@ def _removed(rows: pa.Table, repeated: pa.Table, width: int) -> pa.Table:
     sizes = np.fromiter(map(len, keys), np.int64, len(keys))
     keys = np.concatenate(keys) if keys else np.empty(0, np.uint64)
     owner = np.repeat(ids[order], sizes)
-    elsewhere = np.unique(np.frombuffer(b"".join(repeated["keys"].to_pylist()), np.uint64))
+    elsewhere = np.unique(np.concatenate([np.empty(0, np.uint64), *(_numbers(k, np.uint64) for k in repeated["keys"].to_pylist())]))
     again = np.zeros(len(keys), bool)
     if len(elsewhere):
         again = elsewhere[np.minimum(np.searchsorted(elsewhere, keys), len(elsewhere) - 1)] == keys

@@ -99,17 +99,45 @@ def test_passages_that_begin_alike_are_split(spark):
     lines = [f"job has ended {i - 9 if i % 10 == 9 else i} of" for i in range(3000)]
     counts = np.bincount([int(k >> np.uint64(48)) for t in lines for k in repeated_passages.suffixes(t.encode(), 5)], minlength=1 << 15)
     tree = repeated_passages.subtrees(counts, 100)
-    batch = pa.RecordBatch.from_arrays([pa.array([i // 1000 for i in range(3000)]), pa.array(lines)], ["block", "text"])
-    held = collections.Counter()
-    for sent in repeated_passages._sent([batch], tree, 5):
-        for number, low in zip(sent["tree"].to_pylist(), sent["low"].to_pylist()):
-            held[number] += len(low) // 6
-    assert sum(held.values()) == 2700 and max(held.values()) < 200
+    keys = np.concatenate([repeated_passages.suffixes(t.encode(), 5) for t in lines])
+    held = np.bincount(repeated_passages.subtree_of(np.unique(keys), tree))
+    assert held.sum() == 2700 and held.max() < 200
     df = spark.createDataFrame([(i, t, "xx", "s", 0) for i, t in enumerate(lines)], SCHEMA)
     got = repeated_passages.without_repeats(df, width=5, subtree=100, block=1000).collect()
     assert {x.document.doc_id for x in got if x.n_removed} == set(range(9, 3000, 10))
 
 
+def test_packs_follow_the_amount_of_text():
+    # Made-up suffixes without repeats, 50,000 to a block, in the order of their blocks and scattered.
+    def packs(n, scattered):
+        keys, owners = np.random.default_rng(1).integers(0, 2**63, n, np.uint64), np.arange(n, dtype=np.int32) // 50_000
+        owners = np.random.default_rng(2).permutation(owners) if scattered else owners
+        tree = repeated_passages.subtrees(np.bincount((keys >> np.uint64(48)).astype(int), minlength=1 << 15), 25_000)
+        target, rows, moving = lambda keys, owners: repeated_passages.subtree_of(keys, tree), 0, [(keys[i : i + 1000], owners[i : i + 1000]) for i in range(0, n, 1000)]
+        for step in repeated_passages.steps(int(tree[-1]), 8):
+            sent = [tuple(r.values()) for batch in repeated_passages._gathered(moving, target, step) for r in batch.to_pylist()]
+            moving = [(repeated_passages._numbers(k, np.uint64), repeated_passages._numbers(o, np.int32)) for _, k, o in sorted(sent)]
+            rows += len(sent)
+        return rows
+
+    for scattered in (False, True):
+        assert packs(5_000_000, scattered) < 8 * packs(1_000_000, scattered)
+
+
+def test_blocks_hold_equally_much_text(spark):
+    # Made-up texts; the long ones have neighbouring ids.
+    df = spark.range(1000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', if(id between 400 and 450, 5000, 10))").alias("text"))
+    rows = df.select(F.struct("doc_id", "text").alias("document"), F.col("doc_id").cast("double").alias("id"))
+    sizes = repeated_passages.in_blocks(rows, repeated_passages.first_ids(df, 20_000)).groupBy("block").agg(F.sum(F.length("document.text")).alias("n")).collect()
+    assert len(sizes) > 10 and max(r.n for r in sizes) <= 25_000
+
+
+@pytest.mark.parametrize("fan", [2, 1024])
+def test_packs_dealt_in_several_passes(docs, fan):
+    cut = lambda **sizes: {r.document.doc_id: (r.remaining, r.n_removed) for r in repeated_passages.without_repeats(docs, **sizes).collect()}
+    assert cut(subtree=2000, block=20_000, fan=fan) == cut()
+
+
 def test_byte_bpe_equals_tiktoken(docs, rows):
     ranks = byte_bpe.read_ranks(byte_bpe.default_ranks())
     other = tiktoken.Encoding("other", pat_str=byte_bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -184,6 +212,27 @@ def test_copies_and_few_owners_leave_a_secret_live(spark):
     assert ["[secret]" in clean[i].text for i in range(32)] == [True] * 22 + [False] * 10
 
 
+def test_many_and_overlapping_secrets(spark):
+    # Made-up checksums and a made-up assignment whose value is one; columns with names that clash.
+    sums = [hashlib.md5(str(i).encode()).hexdigest() for i in range(3000)]
+    text = "é " + " ü ".join(sums) + f" token={sums[0]}-x end"
+    df = spark.createDataFrame([(1, text, "en", "s", 0, 1, 2), (2, None, "en", "s", 0, 1, 2)], SCHEMA + ", _secrets int, _key int")
+    df = df.withColumns({c: F.lit(1) for c in ("row", "rank", "match", "key", "cuts", "gaps", "chunks", "clean")})
+    found = by_id(secrets.scan(df))[1].secrets
+    assert [(s.start, s.stop) for s in found if s.kind == "hex"] == [m.span() for m in re.finditer("[0-9a-f]{24,}", text)]
+    clean = by_id(secrets.redacted(df))
+    assert clean[1].text == "é " + " ü ".join(["[secret]"] * 3000) + " [secret] end" and clean[2].text is None
+    assert secrets.redacted(df).columns == df.columns
+
+
+def test_texts_that_share_an_id_stay(spark):
+    # Made-up texts: one id with two different texts, a repeated row, and a copy of the second text under a later id.
+    words = lambda k: " ".join(f"{k}{i}" for i in range(30))
+    df = spark.createDataFrame([(1, words("a")), (1, words("b")), (1, words("a")), (2, words("c")), (3, words("b"))], "doc_id long, text string")
+    kept = near_duplicates.one_of_each(df).collect()
+    assert len(kept) == 3 and {r.text for r in kept} == {words("a"), words("b"), words("c")}
+
+
 def test_repetition_figures(docs, rows):
     got = by_id(repetition.judge(docs))
     for i, t, *_ in rows:

@@ -141,3 +141,22 @@ def slot_sums(df: DataFrame, count: Callable[[Iterator[pa.RecordBatch]], np.ndar
     sums = arrow_pass(df, work, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     total[sums["slot"].to_numpy()] = sums["n"].to_numpy()
     return total.reshape(rows, slots)
+
+
+def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroup sorted batches into one table for each run of equal ``key, block, ask``."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not len(batch):
+            continue
+        keys = np.stack([batch.column(c).cast(pa.int64()).to_numpy() for c in ("key", "block", "ask")], 1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(batch)]
+        for i, j in zip(cuts, cuts[1:]):
+            if last is not None and (keys[i] != last).any():
+                yield pa.Table.from_batches(held).combine_chunks()
+                held = []
+            last = keys[i]
+            held.append(batch.slice(i, j - i))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()

@@ -36,3 +36,16 @@ def components(links: DataFrame) -> DataFrame:
 def _state(edges: DataFrame) -> Row:
     """Number and digest of the links; a round that changes neither was the last one."""
     return edges.agg(F.count("a").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest")).first()
+
+
+def joined(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Join whole components, given as ``id, component``, along links that lead from one to another."""
+    ends = links.join(_named(labels, "a", "ca"), "a", "left").join(_named(labels, "b", "cb"), "b", "left")
+    between = components(ends.select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
+    moved = labels.join(between.select(F.col("id").alias("component"), F.col("component").alias("now")), "component", "left")
+    moved = moved.select("id", F.coalesce("now", "component").alias("component"))
+    return stored(moved.union(between.join(labels, "id", "left_anti")), "components")
+
+
+def _named(labels: DataFrame, key: str, value: str) -> DataFrame:
+    return labels.select(F.col("id").alias(key), F.col("component").alias(value))

@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
-from tempora.llm.common import arrow_pass, stored, utf8, window_hashes, word_hashes
-from tempora.llm.graph import components
+from tempora.llm.common import arrow_pass, sorted_runs, stored, utf8, window_hashes, word_hashes
+from tempora.llm.graph import components, joined
 
 #: 40 bands of 6 samples find a pair at similarity 0.8 with probability 0.99999.
 BANDS, ROWS = 40, 6
@@ -154,25 +154,12 @@ def _components(documents: DataFrame, heads: DataFrame, width: int, percent: int
         more = not found.where("a is null").isEmpty()
         fresh = stored(_confirmed(documents, pairs, width, percent), "links")
         if not fresh.isEmpty():
-            labels = _joined(labels, fresh)
+            labels = joined(labels, fresh)
         if not more:
             return labels
         most *= 16
 
 
-def _joined(labels: DataFrame, links: DataFrame) -> DataFrame:
-    """Join whole components along links that lead from one to another."""
-    ends = links.join(_named(labels, "a", "ca"), "a", "left").join(_named(labels, "b", "cb"), "b", "left")
-    between = components(ends.select(F.coalesce("ca", "a").alias("a"), F.coalesce("cb", "b").alias("b")))
-    moved = labels.join(between.select(F.col("id").alias("component"), F.col("component").alias("now")), "component", "left")
-    moved = moved.select("id", F.coalesce("now", "component").alias("component"))
-    return stored(moved.union(between.join(labels, "id", "left_anti")), "components")
-
-
-def _named(labels: DataFrame, key: str, value: str) -> DataFrame:
-    return labels.select(F.col("id").alias(key), F.col("component").alias(value))
-
-
 def _judged(pairs: DataFrame, least: float) -> DataFrame:
     """Pairs ``id, hub`` with a ``likeness`` of at least ``least`` by their sketches (``sketch``, ``other``)."""
 
@@ -203,7 +190,7 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, perce
     queries = rows.where("component != main").select("key", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"), asking.alias("ask"), "id", "component", "n_shingles", "sketch", "parity", F.lit(True).alias("asks"))
 
     def work(batches):
-        for table in _runs(batches):
+        for table in sorted_runs(batches):
             asks = table.column("asks").to_numpy(zero_copy_only=False)
             ids, component = table.column("id").to_numpy(), table.column("component").to_numpy()
             sizes = table.column("n_shingles").to_numpy()
@@ -238,25 +225,6 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, perce
     return arrow_pass(ordered.select("key", "block", "ask", "id", "component", "n_shingles", "sketch", "parity", "asks"), work, "a long, b long")
 
 
-def _runs(batches):
-    """Regroup sorted batches into one table for each run of equal ``key, block, ask``."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = np.stack([batch.column(c).cast(pa.int64()).to_numpy() for c in ("key", "block", "ask")], 1)
-        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(batch)]
-        for i, j in zip(cuts, cuts[1:]):
-            if last is not None and (keys[i] != last).any():
-                yield pa.Table.from_batches(held).combine_chunks()
-                held = []
-            last = keys[i]
-            held.append(batch.slice(i, j - i))
-    if held:
-        yield pa.Table.from_batches(held).combine_chunks()
-
-
 def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are similar enough by their full shingle sets."""
     sets = stored(_full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")), width), "sets")

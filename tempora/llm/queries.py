@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import byte_bpe, fingerprints, importance, language, near_duplicates, packing, repeated_passages, repetition, secrets, toxicity
+from tempora.llm import byte_bpe, fingerprints, importance, language, near_duplicates, packing, repeated_passages, repetition, secrets, set_join, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -77,3 +77,8 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     left = repeated_passages.without_repeats(_table(spark, tables_dir, "documents"))
     words = F.trim(F.regexp_replace(F.coalesce("remaining", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return left.select(F.col("document.doc_id").alias("doc_id"), "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def similar_set_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their runs of four words, found exactly."""
+    return set_join.similar_sets(_table(spark, tables_dir, "documents"), width=4, percent=85)

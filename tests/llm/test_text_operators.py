@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tempora.llm import byte_bpe, fingerprints, importance, language, near_duplicates, packing, repeated_passages, repetition, secrets, toxicity
+from tempora.llm import byte_bpe, fingerprints, importance, language, near_duplicates, packing, repeated_passages, repetition, secrets, set_join, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -58,8 +58,8 @@ def by_id(df):
     return {r.doc_id: r for r in df.collect()}
 
 
-@pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
-def test_near_duplicates(docs, rows, width, percent):
+def linked_texts(rows, width, percent):
+    """Each id's n-grams, and the smallest id that links lead to, by comparing all pairs."""
     sets, parent = {}, {}
     for i, t, *_ in rows:
         w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
@@ -76,8 +76,33 @@ def test_near_duplicates(docs, rows, width, percent):
             if a < b and sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
+    return {i: (len(sets[i]), root(i)) for i in sets}
+
+
+@pytest.mark.parametrize("width,percent", [(3, 85), (5, 80)])
+def test_near_duplicates(docs, rows, width, percent):
     got = by_id(near_duplicates.near_duplicates(docs, width, percent))
-    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(sets[i]), root(i), root(i) == i) for i in sets}
+    assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (n, first, first == i) for i, (n, first) in linked_texts(rows, width, percent).items()}
+
+
+@pytest.mark.parametrize("width,percent", [(4, 85), (2, 60)])
+def test_set_join(spark, docs, rows, width, percent, monkeypatch):
+    monkeypatch.setattr(set_join, "BLOCK", 8)
+    got = {i: tuple(r)[1:] for i, r in by_id(set_join.similar_sets(docs, width, percent)).items()}
+    assert got == linked_texts(rows, width, percent)
+
+
+def test_set_join_follows_chains(spark):
+    # Made-up texts: each differs from the one before in a few words, so only neighbours are similar; scattered ids.
+    r = random.Random(8)
+    words, chain = [f"w{i}" for i in range(120)], []
+    for i in range(60):
+        words[2 * i % 120] = f"n{i}"
+        chain.append((r.randrange(10**6), " ".join(words)))
+    chain += [(10**6 + i, " ".join(f"x{i}y{j}" for j in range(50))) for i in range(5)]
+    rows = [(i, t, "xx", "s", 0) for i, t in chain]
+    got = {i: tuple(x)[1:] for i, x in by_id(set_join.similar_sets(spark.createDataFrame(rows, SCHEMA))).items()}
+    assert got == linked_texts(rows, 4, 85) and len({x[1] for x in got.values()}) < 60
 
 
 def test_repeated_passages(docs, rows):
@@ -314,8 +339,9 @@ def test_empty_and_repeated_rows(spark, docs, empty):
             toxicity.severity(df, model), secrets.scan(df), byte_bpe.round_trip(df, byte_bpe.default_ranks()), near_duplicates.near_duplicates(df),
             packing.pack(df, packing.default_tokenizer()), fingerprints.compared_with_next(df), repetition.judge(df),
             importance.resample_like_good(df, labels), language.identify(df, language.train(df)), repeated_passages.without_repeats(df),
+            set_join.similar_sets(df),
         ]
-        assert [len(r.collect()) for r in results] == [n] * 10
+        assert [len(r.collect()) for r in results] == [n] * 11
     extra = docs.withColumns({"component": F.lit(1), "block": F.lit(2), "key": F.lit("k"), "id": F.lit(3)})
     for _, stage in corpus_pipeline.STAGES[1:4]:
         out = stage(spark, extra, "")

@@ -160,3 +160,29 @@ def sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
             held.append(batch.slice(i, j - i))
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup sorted batches so that rows with equal ``keys`` come together, with a number for each such run."""
+    held: list[pa.RecordBatch] = []
+
+    def together():
+        table = pa.Table.from_batches(held).combine_chunks()
+        columns = [table.column(c).to_numpy() for c in keys]
+        return table, np.cumsum(np.append(0, np.any([c[1:] != c[:-1] for c in columns], axis=0)))
+
+    for batch in batches:
+        if not len(batch):
+            continue
+        columns = [batch.column(c).to_numpy() for c in keys]
+        # Where the batch's last run begins; what came before is complete.
+        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        begun = bool(held) and all(held[-1].column(c)[-1].as_py() == batch.column(c)[0].as_py() for c in keys)
+        cut = changes[-1] if len(changes) else 0
+        if cut or held and not begun:
+            held.append(batch.slice(0, cut))
+            yield together()
+            held = []
+        held.append(batch.slice(cut))
+    if held:
+        yield together()

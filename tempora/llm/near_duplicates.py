@@ -227,7 +227,7 @@ def _open_pairs(shared: DataFrame, sketches: DataFrame, labels: DataFrame, perce
 
 def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` that are similar enough by their full shingle sets."""
-    sets = stored(_full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")), width), "sets")
+    sets = stored(full_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("id")), width), "sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("x")), "a").join(sets.select(F.col("id").alias("b"), F.col("grams").alias("y")), "b")
 
     def work(batches):
@@ -242,7 +242,7 @@ def _confirmed(documents: DataFrame, pairs: DataFrame, width: int, percent: int)
     return arrow_pass(both.select("a", "b", "x", "y"), work, "a long, b long").distinct()
 
 
-def _full_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
+def full_sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
     """``id, grams``: the shingle sets of the documents in ``ids``, and perhaps of a few more.
 
     A bitmap of fixed size says which documents may be among them, so texts are filtered where they are read and never

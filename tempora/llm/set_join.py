@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tempora.llm.common import arrow_pass, slot_sums, sorted_runs, stored, utf8
+from tempora.llm.common import arrow_pass, slot_sums, stored, utf8, whole_runs
 from tempora.llm.graph import components, joined
-from tempora.llm.near_duplicates import parity, shingles
+from tempora.llm.near_duplicates import full_sets, parity, shingles
 
 #: Counters that tell frequent n-grams from rare ones.  Others that share a counter only cost time.
 _COUNTER_BITS = 18
@@ -91,16 +91,17 @@ def _connected(documents: DataFrame, heads: DataFrame, width: int, percent: int)
     shared = stored(postings.join(lists, "gram"), "lists")
 
     known = heads.select("id", "n", "parity")
-    hubs = shared.where("id != hub").groupBy("id", "hub").count().join(known, "id").join(known.select(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("parity").alias("hub_parity")), "hub")
-    hubs = _possible(hubs, percent).groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
+    # A hub that is a little too far away still makes a good yardstick.
+    hubs = _possible(_with_parity(shared.where("id != hub").select("id", "hub").distinct(), known), percent - 20).groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
     differences = stored(_differences(documents, stored(hubs, "hubs"), width), "differences")
     close = 100 * (F.col("hub_n") - F.col("n_less")) >= percent * (F.col("hub_n") + F.col("n_more"))
     labels = stored(components(differences.where(close).select(F.col("id").alias("a"), F.col("hub").alias("b"))), "components")
 
-    most = 2
+    most = 16
     while True:
         found = stored(_open_pairs(shared, known, labels, percent, most), "pairs")
-        pairs = found.where("a is not null").distinct()
+        pairs = found.where("a is not null").distinct().select(F.col("a").alias("id"), F.col("b").alias("hub"))
+        pairs = stored(_possible(_with_parity(pairs, known), percent).select(F.col("id").alias("a"), F.col("hub").alias("b")), "pairs")
         if pairs.isEmpty():
             return labels
         links = stored(_linked(documents, pairs, differences, width, percent), "links")
@@ -119,6 +120,10 @@ def _bits(column: pa.Array, rows: int) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(rows, -1)
 
 
+def _with_parity(pairs: DataFrame, known: DataFrame) -> DataFrame:
+    return pairs.join(known, "id").join(known.select(F.col("id").alias("hub"), F.col("n").alias("hub_n"), F.col("parity").alias("hub_parity")), "hub")
+
+
 def _possible(pairs: DataFrame, percent: int) -> DataFrame:
     """``id, hub`` that may be similar, with the most they can have in common."""
 
@@ -128,21 +133,14 @@ def _possible(pairs: DataFrame, percent: int) -> DataFrame:
                 n, m = batch.column("n").to_numpy(), batch.column("hub_n").to_numpy()
                 most = _at_most(n, m, _bits(batch.column("parity"), len(n)), _bits(batch.column("hub_parity"), len(n)))
                 out = pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hub"), pa.array(most / (n + m - most))], ["id", "hub", "shared"])
-                # A hub that is a little too far away still makes a good yardstick.
-                yield out.filter(pa.array(100 * most >= (percent - 20) * (n + m - most)))
+                yield out.filter(pa.array(100 * most >= percent * (n + m - most)))
 
     return arrow_pass(pairs.select("id", "n", "parity", "hub", "hub_n", "hub_parity"), work, "id long, hub long, shared double")
 
 
 def _sets(documents: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """``id, grams``: the whole sets of the documents in ``ids``."""
-
-    def work(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([shingles(t, width).tobytes() for t in utf8(batch.column("text"))], pa.binary())], ["id", "grams"])
-
-    texts = documents.where("text is not null").select(F.col("doc_id").cast("long").alias("id"), "text").join(ids.distinct(), "id", "left_semi")
-    return stored(arrow_pass(texts, work, "id long, grams binary").where("length(grams) > 0"), "sets")
+    """Stored: ``id, grams``, the whole sets of the documents in ``ids``."""
+    return stored(full_sets(documents, ids, width), "sets")
 
 
 def _differences(documents: DataFrame, hubs: DataFrame, width: int) -> DataFrame:
@@ -202,28 +200,33 @@ def _open_pairs(shared: DataFrame, known: DataFrame, labels: DataFrame, percent:
     """Pairs ``a, b`` of a list that may be similar and aren't connected yet, at most ``most`` for each set and block.
 
     A row of nulls says that some were left for a later round.  The members of a list's largest component are never
-    compared with each other.
+    compared with each other.  Bitmaps are folded first: few bits tell most sets apart.
     """
     member = shared.join(labels, "id", "left").select("id", "gram", "place", F.coalesce("component", "id").alias("component"))
     sizes = member.groupBy("gram", "component").agg(F.count("id").alias("size"))
     mixed = sizes.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("top")).where("all > top")
-    rows = member.join(mixed, "gram").join(known, "id")
+    rows = member.join(mixed, "gram").join(_folded(known), "id")
     blocks, asks = F.ceil(F.col("all") / BLOCK), F.ceil((F.col("all") - F.col("top")) / BLOCK)
-    columns = ["gram", "block", "ask", "asks", "id", "component", "place", "n", "parity"]
-    data = rows.withColumns({"block": F.pmod(F.xxhash64("id"), blocks), "ask": F.explode(F.sequence(F.lit(0), asks - 1)), "asks": F.lit(False)})
-    asking = rows.where("component != main").withColumns({"block": F.explode(F.sequence(F.lit(0), blocks - 1)), "ask": F.pmod(F.xxhash64("id", F.lit(1)), asks), "asks": F.lit(True)})
-    dealt = data.select(columns).union(asking.select(columns)).withColumnsRenamed({"gram": "key"}).repartition("key", "block", "ask").sortWithinPartitions("key", "block", "ask")
+    other, whole = F.col("component") != F.col("main"), F.col("all") <= BLOCK
+    zero = F.lit(0).cast("long")
+    # A member of a short list goes once, whether it asks or not.  Long lists are dealt out as blocks that ask and are asked.
+    short = rows.where(whole).withColumns({"block": zero, "ask": zero, "asks": other, "asked": F.lit(True)})
+    asked = rows.where(~whole).withColumns({"block": F.pmod(F.xxhash64("id"), blocks), "ask": F.explode(F.sequence(zero, asks - 1)), "asks": F.lit(False), "asked": F.lit(True)})
+    asking = rows.where(~whole & other).withColumns({"block": F.explode(F.sequence(zero, blocks - 1)), "ask": F.pmod(F.xxhash64("id", F.lit(1)), asks), "asks": F.lit(True), "asked": F.lit(False)})
+    columns = ["gram", "block", "ask", "asks", "asked", "id", "component", "place", "n", "parity"]
+    keys = columns[:3]
+    dealt = short.select(columns).union(asked.select(columns)).union(asking.select(columns)).repartition(*keys).sortWithinPartitions(*keys)
 
     def work(batches):
-        for table in sorted_runs(batches):
+        for table, run in whole_runs(batches, keys):
             ids, component, place, n = (table.column(c).to_numpy() for c in ("id", "component", "place", "n"))
-            bits, asks = _bits(table.column("parity"), len(ids)), table.column("asks").to_numpy(zero_copy_only=False)
-            q, d = np.flatnonzero(asks), np.flatnonzero(~asks)
-            d = d[np.lexsort((n[d], place[d]))]
+            bits = _bits(table.column("parity"), len(ids))
+            q, d = (np.flatnonzero(table.column(c).to_numpy(zero_copy_only=False)) for c in ("asks", "asked"))
+            d = d[np.lexsort((n[d], place[d], run[d]))]
             left = False
             for i in range(0, len(q), 256):
                 part = q[i : i + 256]
-                row, column = _not_skipped(place[part], n[part], place[d], n[d], percent)
+                row, column = _not_skipped(run[part], place[part], n[part], run[d], place[d], n[d], percent)
                 x, y = part[row], d[column]
                 apart = component[x] != component[y]
                 row, x, y = row[apart], x[apart], y[apart]
@@ -242,21 +245,40 @@ def _open_pairs(shared: DataFrame, known: DataFrame, labels: DataFrame, percent:
     return arrow_pass(dealt, work, "a long, b long")
 
 
-def _not_skipped(place: np.ndarray, n: np.ndarray, places: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Which of a list's members, sorted by position and size, each asking set has to be compared with.
+def _folded(known: DataFrame) -> DataFrame:
+    """``id, n, parity`` with an eighth of the bits: parities of merged cells."""
+
+    def work(batches):
+        for batch in batches:
+            if len(batch):
+                few = np.bitwise_xor.reduce(_bits(batch.column("parity"), len(batch)).reshape(len(batch), 8, -1), axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([x.tobytes() for x in few], pa.binary())], ["id", "n", "parity"])
+
+    return arrow_pass(known.select("id", "n", "parity"), work, "id long, n long, parity binary")
+
+
+def _not_skipped(run: np.ndarray, place: np.ndarray, n: np.ndarray, runs: np.ndarray, places: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which members of its list each asking set has to be compared with; members are sorted by list, position and size.
 
     If the list's n-gram is the first that two sets have in common, they share at most it and what follows it in both.  A
     pair is found in the list of its first common n-gram, so it can be skipped wherever that is too little.
     """
-    new = np.flatnonzero(np.append(True, places[1:] != places[:-1]))
+    new = np.flatnonzero(np.append(True, (places[1:] != places[:-1]) | (runs[1:] != runs[:-1])))
     counts = np.diff(np.append(new, len(places)))
     smallest, largest = sizes[new], sizes[new + counts - 1]
-    rest = np.minimum((n - place)[:, None], (largest - places[new])[None, :])
-    ask, block = np.nonzero((100 + percent) * rest >= percent * (n[:, None] + smallest[None, :]))
-    # The members of the blocks that are left, one after the other.
-    repeats = counts[block]
-    row = np.repeat(ask, repeats)
-    column = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats) + np.repeat(new[block], repeats)
+    first, last = (np.searchsorted(runs[new], run, side) for side in ("left", "right"))
+    ask, block = _ranges(first, last - first)
+    rest = np.minimum(n[ask] - place[ask], largest[block] - places[new][block])
+    enough = (100 + percent) * rest >= percent * (n[ask] + smallest[block])
+    ask, block = ask[enough], block[enough]
+    among, column = _ranges(new[block], counts[block])
+    row = ask[among]
     rest = np.minimum(n[row] - place[row], sizes[column] - places[column])
     enough = (100 + percent) * rest >= percent * (n[row] + sizes[column])
     return row[enough], column[enough]
+
+
+def _ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers ``start, start + 1, ...`` of all ranges, each with the number of its range."""
+    which = np.repeat(np.arange(len(starts)), counts)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(counts) - counts, counts) + np.repeat(starts, counts)

@@ -76,7 +76,7 @@ def similar_sets(documents: DataFrame, width: int = 4, percent: int = 85) -> Dat
     rows = indexed(documents, width, percent)
     named = rows.where("doc_id is not null and same is not null")
     firsts = stored(named.groupBy("same").agg(F.min("doc_id").alias("id")), "classes")
-    heads = named.join(firsts.withColumnRenamed("id", "doc_id"), ["same", "doc_id"]).dropDuplicates(["same"])
+    heads = named.join(firsts, "same").where("doc_id = id").drop("id").dropDuplicates(["same"])
     heads = stored(heads.select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "firsts", "parity"), "heads")
     labels = _connected(documents, heads, width, percent)
     placed = firsts.join(labels, "id", "left").select("same", F.coalesce("component", "id").alias("component"))
@@ -91,15 +91,16 @@ def _connected(documents: DataFrame, heads: DataFrame, width: int, percent: int)
     shared = stored(postings.join(lists, "gram"), "lists")
 
     known = heads.select("id", "n", "parity")
+    folded = stored(_folded(known), "folded")
     # A hub that is a little too far away still makes a good yardstick.
-    hubs = _possible(_with_parity(shared.where("id != hub").select("id", "hub").distinct(), known), percent - 20).groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
+    hubs = _possible(_with_parity(shared.where("id != hub").select("id", "hub").distinct(), folded), percent - 20).groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
     differences = stored(_differences(documents, stored(hubs, "hubs"), width), "differences")
     close = 100 * (F.col("hub_n") - F.col("n_less")) >= percent * (F.col("hub_n") + F.col("n_more"))
     labels = stored(components(differences.where(close).select(F.col("id").alias("a"), F.col("hub").alias("b"))), "components")
 
     most = 16
     while True:
-        found = stored(_open_pairs(shared, known, labels, percent, most), "pairs")
+        found = stored(_open_pairs(shared, folded, labels, percent, most), "pairs")
         pairs = found.where("a is not null").distinct().select(F.col("a").alias("id"), F.col("b").alias("hub"))
         pairs = stored(_possible(_with_parity(pairs, known), percent).select(F.col("id").alias("a"), F.col("hub").alias("b")), "pairs")
         if pairs.isEmpty():
@@ -196,16 +197,16 @@ def _linked(documents: DataFrame, pairs: DataFrame, differences: DataFrame, widt
     return links.union(arrow_pass(whole.select("a", "b", "x", "y"), compared, "a long, b long")).distinct()
 
 
-def _open_pairs(shared: DataFrame, known: DataFrame, labels: DataFrame, percent: int, most: int) -> DataFrame:
+def _open_pairs(shared: DataFrame, folded: DataFrame, labels: DataFrame, percent: int, most: int) -> DataFrame:
     """Pairs ``a, b`` of a list that may be similar and aren't connected yet, at most ``most`` for each set and block.
 
     A row of nulls says that some were left for a later round.  The members of a list's largest component are never
-    compared with each other.  Bitmaps are folded first: few bits tell most sets apart.
+    compared with each other.  The bitmaps in ``folded`` are short: few bits tell most sets apart.
     """
     member = shared.join(labels, "id", "left").select("id", "gram", "place", F.coalesce("component", "id").alias("component"))
     sizes = member.groupBy("gram", "component").agg(F.count("id").alias("size"))
     mixed = sizes.groupBy("gram").agg(F.max_by("component", F.struct("size", "component")).alias("main"), F.sum("size").alias("all"), F.max("size").alias("top")).where("all > top")
-    rows = member.join(mixed, "gram").join(_folded(known), "id")
+    rows = member.join(mixed, "gram").join(folded, "id")
     blocks, asks = F.ceil(F.col("all") / BLOCK), F.ceil((F.col("all") - F.col("top")) / BLOCK)
     other, whole = F.col("component") != F.col("main"), F.col("all") <= BLOCK
     zero = F.lit(0).cast("long")

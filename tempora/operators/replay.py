@@ -260,8 +260,8 @@ def _chain(
     return out
 
 
-def _numbered(new: DataFrame, history: DataFrame) -> DataFrame:
-    start = history.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
+def _numbered(new: DataFrame, stored: DataFrame) -> DataFrame:
+    start = stored.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("start"))
     return dense_ids(new, key="entity_id", groups=["batch_at", "_phase"], start=start)
 
 
@@ -319,11 +319,11 @@ def _stored_base(history: DataFrame, dec: DataFrame) -> DataFrame:
     return cur.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
 
 
-def _assemble(history: DataFrame, dec: DataFrame, spec: TableSpec, base: DataFrame, drops: DataFrame | None = None) -> DataFrame:
+def _assemble(history: DataFrame, dec: DataFrame, spec: TableSpec, base: DataFrame, stored: DataFrame, drops: DataFrame | None = None) -> DataFrame:
     """Stored rows with their closings plus the numbered new versions (items also close by cascade)."""
     events = _events(dec, ("update", "drop") if spec.droppable else ("update",))
     pair = drops is not None
-    new = _numbered(_chain(history, dec, spec, base, pair), history)
+    new = _numbered(_chain(history, dec, spec, base, pair), stored)
     if pair:
         new = new.join(drops, "order_id", "left")
     new = _close_new(new, events, F.col("_odrop") if pair else None)
@@ -333,18 +333,20 @@ def _assemble(history: DataFrame, dec: DataFrame, spec: TableSpec, base: DataFra
     return old.select(*cols).unionByName(new.select(*cols))
 
 
-def replay(histories: Histories, feeds: dict[str, DataFrame], products: DataFrame) -> Replayed:
+def replay(histories: Histories, feeds: dict[str, DataFrame], products: DataFrame, whole: Histories | None = None) -> Replayed:
     """Apply every batch in ``feeds`` (one row per change_id) in ascending ``batch_at`` order.
 
-    ``histories`` must hold one row per id.
+    ``histories`` must hold one row per id.  They can be cut down to the entities that the changes concern; new ids then
+    follow the largest in ``whole``.
     """
+    whole = whole or histories
     hu, ho, hi = histories.users, histories.orders, histories.items
     users = _users(feeds["users"], hu)
     orders = _orders(feeds["orders"], ho, hu, users)
     items, _ = _items(feeds["items"], hi, ho, orders, products)
 
-    users_out = _assemble(hu, users, USERS, _stored_base(hu, users))
-    orders_out = _assemble(ho, orders, ORDERS, _stored_base(ho, orders))
+    users_out = _assemble(hu, users, USERS, _stored_base(hu, users), whole.users)
+    orders_out = _assemble(ho, orders, ORDERS, _stored_base(ho, orders), whole.orders)
 
     drops = _order_drops(orders)
     # item successors start from the first update's base row, which the cascade may have narrowed
@@ -357,7 +359,7 @@ def replay(histories: Histories, feeds: dict[str, DataFrame], products: DataFram
     )
     w = Window.partitionBy("entity_id").orderBy(F.col("id").desc())
     i_base = base_rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_odrop", "_u1")
-    items_out = _assemble(hi, items, ITEMS, i_base, drops)
+    items_out = _assemble(hi, items, ITEMS, i_base, whole.items, drops)
 
     decisions = None
     for d, spec in ((users, USERS), (orders, ORDERS), (items, ITEMS)):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tempora.functions.ids import dense_ids
 from tempora.functions.versions import current_versions, is_current, ts_lit
 from tempora.operators.batch import Histories, rejects_of
-from tempora.operators.replay import replay
+from tempora.operators.batch_state import apply_batches, begin, decisions, versions
 from tempora.operators.snapshots import read_snapshot, write_snapshot
 from tempora.schemas import ITEMS, ORDERS, SPECS, USERS
 from tempora.session import new_location
@@ -46,8 +46,8 @@ def _utc(x: dt.datetime) -> dt.datetime:
     return x.replace(tzinfo=dt.timezone.utc) if x.tzinfo is None else x.astimezone(dt.timezone.utc)
 
 
-def earliest_batch_snapshot(spark: SparkSession, tables_dir: str) -> str:
-    """Apply the earliest batch of the feeds and return the committed snapshot holding the result.
+def earliest_batch_state(spark: SparkSession, tables_dir: str) -> str:
+    """Apply the earliest batch of the feeds and return the state folder holding the result.
 
     Every call applies the batch anew to the stored tables.
     """
@@ -61,13 +61,10 @@ def earliest_batch_snapshot(spark: SparkSession, tables_dir: str) -> str:
     if latest is not None and _utc(latest) > at:
         raise ValueError(f"batch {at.isoformat()} is earlier than the latest valid_from {latest.isoformat()}")
     feeds = {k: v.where(F.col("batch_at") == ts_lit(at)) for k, v in feed_rows(t).items()}
-    out = replay(distinct_histories(h), feeds, t.products)
-    return write_snapshot(
-        spark,
-        new_location(spark, "apply_batch"),
-        {"users": out.users, "orders": out.orders, "items": out.items, "decisions": out.decisions},
-        note=at.isoformat(),
-    )
+    state = new_location(spark, "apply_batch")
+    begin(spark, state, h)
+    apply_batches(spark, state, feeds, t.products)
+    return state
 
 
 def distinct_histories(h: Histories) -> Histories:
@@ -77,22 +74,22 @@ def distinct_histories(h: Histories) -> Histories:
 
 def apply_batch_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users history after the earliest change batch (inserts open versions, updates succeed them)."""
-    return read_snapshot(spark, earliest_batch_snapshot(spark, tables_dir), "users").select(*USERS.columns)
+    return versions(spark, earliest_batch_state(spark, tables_dir), USERS).select(*USERS.columns)
 
 
 def apply_batch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders history after the earliest change batch (inserts, updates, soft drops)."""
-    return read_snapshot(spark, earliest_batch_snapshot(spark, tables_dir), "orders").select(*ORDERS.columns)
+    return versions(spark, earliest_batch_state(spark, tables_dir), ORDERS).select(*ORDERS.columns)
 
 
 def apply_batch_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order items history after the earliest change batch, with price capture and order cascades."""
-    return read_snapshot(spark, earliest_batch_snapshot(spark, tables_dir), "items").select(*ITEMS.columns)
+    return versions(spark, earliest_batch_state(spark, tables_dir), ITEMS).select(*ITEMS.columns)
 
 
 def apply_batch_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes of the earliest batch that the apply refused, each with its first reason."""
-    d = read_snapshot(spark, earliest_batch_snapshot(spark, tables_dir), "decisions")
+    d = decisions(spark, earliest_batch_state(spark, tables_dir))
     return rejects_of(d).select("table_name", "change_id", "entity_id", "op", "reason")
 
 

@@ -669,29 +669,37 @@ qualify position <= 10
 MIN_ORDERS = 3
 
 
-def basket_pairs(spark: SparkSession, tables_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
-    """Product pairs bought together in at least ``min_orders`` baskets, with support and lift.
+def baskets(t: ShopTables) -> DataFrame:
+    """``order_id, product_id``: the different products of each current, not cancelled order."""
+    return _sales_lines(t).select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
+
+
+def pairs_in(bought: DataFrame, min_orders: int) -> DataFrame:
+    """``product_a, product_b, orders`` for pairs in at least ``min_orders`` baskets.
 
     A pair can only be frequent if both products are, so baskets are first cut
     down to products in at least ``min_orders`` baskets (the Apriori rule);
     pairs are then formed inside each order only from those products.
     """
-    t = ShopTables(spark, tables_dir)
-    baskets = _sales_lines(t).select("order_id", "product_id").where(F.col("product_id").isNotNull()).distinct()
-    baskets = cut(baskets)  # read five times below
-    n = baskets.agg(F.count_distinct("order_id").alias("_n"))
-    singles = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"))
-    frequent = singles.where(F.col("_c") >= min_orders)
-    kept = baskets.join(frequent.select("product_id"), "product_id")
+    frequent = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") >= min_orders)
+    kept = bought.join(frequent.select("product_id"), "product_id")
     a = kept.select("order_id", F.col("product_id").alias("product_a"))
     b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (
+    return (
         a.join(b, "order_id")
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .where(F.col("orders") >= min_orders)
     )
+
+
+def basket_pairs(spark: SparkSession, tables_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
+    """Product pairs bought together in at least ``min_orders`` baskets, with support and lift."""
+    bought = cut(baskets(ShopTables(spark, tables_dir)))  # read five times below
+    n = bought.agg(F.count_distinct("order_id").alias("_n"))
+    frequent = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("_c"))
+    pairs = pairs_in(bought, min_orders)
     ca = frequent.select(F.col("product_id").alias("product_a"), F.col("_c").alias("_ca"))
     cb = frequent.select(F.col("product_id").alias("product_b"), F.col("_c").alias("_cb"))
     return (

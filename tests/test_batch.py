@@ -3,9 +3,10 @@
 import pytest
 
 from tempora.functions.ids import dense_ids
-from tempora.operators.snapshots import read_snapshot
+from tempora.operators import batch_state
 from tempora.plans import batch as b
-from tempora.schemas import SPECS
+from tempora.schemas import ITEMS, SPECS
+from tempora.session import new_location
 from tempora.sources.tables import ShopTables
 from tempora.streaming import replay as sr
 from tests.batches import read_batches
@@ -41,16 +42,16 @@ def test_all_batches_equal_a_plain_reading(spark, case):
     tables_dir, want, _ = case
     at = sr.stream_state(spark, tables_dir)
     for spec in SPECS:
-        assert _rows(read_snapshot(spark, at, spec.name), spec.columns) == _values(want.histories[spec.name], spec.columns), spec.name
-    assert _rows(read_snapshot(spark, at, "decisions").where("reason is not null"), REFUSED) == _values(want.refused, REFUSED)
+        assert _rows(sr.applied(spark, at, spec.name), spec.columns) == _values(want.histories[spec.name], spec.columns), spec.name
+    assert _rows(sr.applied(spark, at, "decisions").where("reason is not null"), REFUSED) == _values(want.refused, REFUSED)
 
 
 def test_earliest_batch_equals_a_plain_reading(spark, case):
     tables_dir, _, want = case
-    at = b.earliest_batch_snapshot(spark, tables_dir)
+    at = b.earliest_batch_state(spark, tables_dir)
     for spec in SPECS:
-        assert _rows(read_snapshot(spark, at, spec.name), spec.columns) == _values(want.histories[spec.name], spec.columns), spec.name
-    assert _rows(read_snapshot(spark, at, "decisions").where("reason is not null"), REFUSED) == _values(want.refused, REFUSED)
+        assert _rows(sr.applied(spark, at, spec.name), spec.columns) == _values(want.histories[spec.name], spec.columns), spec.name
+    assert _rows(sr.applied(spark, at, "decisions").where("reason is not null"), REFUSED) == _values(want.refused, REFUSED)
 
 
 def test_what_batches_did_equals_a_plain_reading(spark, case):
@@ -104,27 +105,51 @@ def test_numbering_spreads_common_and_far_values(spark):
     assert got == [(k, t, i + 1) for i, (k, t) in enumerate(sorted(rows))]
 
 
-def test_stream_stopped_after_any_step_resumes_whole(spark, small_dir, monkeypatch):
-    from tempora.session import new_location
-
-    columns = ["id", "entity_id", "valid_from", "valid_until"]
-    whole = _rows(sr.stream_apply_items(spark, small_dir), columns)
-    write = sr.write_snapshot
-
-    def stopped_before(*args, **kwargs):
-        raise RuntimeError("stopped before the snapshot")
-
-    def stopped_after(*args, **kwargs):
-        write(*args, **kwargs)
-        raise RuntimeError("stopped after the snapshot")
-
-    for stop in (stopped_before, stopped_after):
-        state = new_location(spark, "stopped")
-        monkeypatch.setattr(sr, "write_snapshot", stop)
-        with pytest.raises(Exception, match="stopped"):
-            sr.stream_state(spark, small_dir, state)
-        monkeypatch.setattr(sr, "write_snapshot", write)
-        assert _rows(read_snapshot(spark, sr.stream_state(spark, small_dir, state), "items"), columns) == whole
+def test_stopped_stream_keeps_its_batches_and_goes_on(spark, small_dir, monkeypatch, case):
+    tables_dir, want, _ = case
+    state, mark, marked = new_location(spark, "stopped"), batch_state._mark, []
+
+    def stop_at_the_twentieth(spark, state, commit):
+        if len(marked) == 21:  # the first one says where the stream begins
+            raise RuntimeError("stopped")
+        marked.append(commit)
+        mark(spark, state, commit)
+
+    monkeypatch.setattr(batch_state, "_mark", stop_at_the_twentieth)
+    with pytest.raises(Exception, match="stopped"):
+        sr.stream_state(spark, tables_dir, state)
+    done = batch_state.commits(spark, state)
+    assert len(done) == 20
+    # Every committed batch has left a complete state.
+    for n in (1, 20):
+        moved = {(m["id"], m["action"]) for m in want.moves if m["table_name"] == "item_versions" and f"{m['batch_at']:%Y%m%dT%H%M%S%f}" <= done[n - 1].batch}
+        rows = batch_state.versions(spark, state, ITEMS, before=done[n].batch if n < 20 else None).where("_born is not null or _closed is not null").collect()
+        assert {(r.id, "opened") for r in rows if r._born} | {(r.id, "closed") for r in rows if r._closed} == moved
+    monkeypatch.setattr(batch_state, "_mark", mark)
+    sr.stream_state(spark, tables_dir, state)
+    assert batch_state.commits(spark, state)[:20] == done
+    assert _rows(sr.applied(spark, state, "items"), ITEMS.columns) == _values(want.histories["items"], ITEMS.columns)
+
+
+def test_late_changes_start_again_at_their_batch(spark, small_dir):
+    t = ShopTables(spark, small_dir)
+    feeds, state = b.feed_rows(t), new_location(spark, "late")
+    batch_state.begin(spark, state, b.histories(t))
+    on_time = {name: feed.where("change_id % 50 > 0 or batch_at < '2025-01-04'") for name, feed in feeds.items()}
+    batch_state.apply_batches(spark, state, on_time, t.products, generation=0)
+    before = _rows(batch_state.versions(spark, state, ITEMS), ITEMS.columns)
+    batch_state.apply_batches(spark, state, {name: feed.where("batch_at >= '2025-01-04'") for name, feed in feeds.items()}, t.products, generation=1, at_once=10)
+    assert _rows(batch_state.versions(spark, state, ITEMS, generation=0), ITEMS.columns) == before
+    assert _rows(batch_state.versions(spark, state, ITEMS), ITEMS.columns) == _rows(sr.stream_apply_items(spark, small_dir), ITEMS.columns) != before
+
+
+def test_applying_a_batch_moves_no_whole_history(spark, small_dir):
+    t = ShopTables(spark, small_dir)
+    after = batch_state.histories(spark, b.earliest_batch_state(spark, small_dir))
+    touched = batch_state.touched(after, b.feed_rows(t))
+    assert 0 < touched.items.count() < after.items.count()
+    plan = after.items._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -132,7 +157,7 @@ def test_revenue_by_batch_equals_a_reading_of_open_rows(spark, request, which):
     tables_dir = request.getfixturevalue(which)
     rows = {r.batch_at: (r.live_orders, r.revenue) for r in sr.stream_revenue_by_batch(spark, tables_dir).collect()}
     at = sr.stream_state(spark, tables_dir)
-    orders, items = (read_snapshot(spark, at, n).where("_was_current or _born is not null").collect() for n in ("orders", "items"))
+    orders, items = (sr.applied(spark, at, n).where("_was_current or _born is not null").collect() for n in ("orders", "items"))
 
     def current(versions, time):
         top = {}

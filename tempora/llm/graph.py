@@ -1,41 +1,12 @@
-"""Connected components of a table of links, in a number of rounds that grows with the logarithm of the longest chain."""
+"""Join components that are already known along further links."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.llm.common import stored
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``id, component`` for every id in ``links`` (``a, b``); the component is the smallest id that links lead to.
-
-    Alternating star steps: everything above an id moves to its smallest neighbour, then everything below.  Links stay
-    in Spark throughout, each id's neighbours are only reduced to their minimum, and every round is stored.
-    """
-    edges = stored(links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    before = _state(edges)
-    while before["n"]:
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        upper = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        upper = upper.distinct()
-        lowest = upper.groupBy("a").agg(F.min("b").alias("low"))
-        lower = upper.join(lowest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
-        edges = stored(lower.where("a != b").distinct(), "links")
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()
-    )
-
-
-def _state(edges: DataFrame) -> Row:
-    """Number and digest of the links; a round that changes neither was the last one."""
-    return edges.agg(F.count("a").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("digest")).first()
+from tempora.operators.components import components
 
 
 def joined(labels: DataFrame, links: DataFrame) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
 from tempora.llm.common import arrow_pass, sorted_runs, stored, utf8, window_hashes, word_hashes
-from tempora.llm.graph import components, joined
+from tempora.llm.graph import joined
+from tempora.operators.components import components
 
 #: 40 bands of 6 samples find a pair at similarity 0.8 with probability 0.99999.
 BANDS, ROWS = 40, 6

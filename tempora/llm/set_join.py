@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tempora.llm.common import arrow_pass, slot_sums, stored, utf8, whole_runs
-from tempora.llm.graph import components, joined
+from tempora.llm.graph import joined
 from tempora.llm.near_duplicates import full_sets, parity, shingles
+from tempora.operators.components import components
 
 #: Counters that tell frequent n-grams from rare ones.  Others that share a counter only cost time.
 _COUNTER_BITS = 18

@@ -93,8 +93,9 @@ def _connected(documents: DataFrame, heads: DataFrame, width: int, percent: int)
 
     known = heads.select("id", "n", "parity")
     folded = stored(_folded(known), "folded")
-    # A hub that is a little too far away still makes a good yardstick.
-    hubs = _possible(_with_parity(shared.where("id != hub").select("id", "hub").distinct(), folded), percent - 20).groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
+    pairs = shared.where("id != hub").select("id", "hub").distinct()
+    pairs = stored(_possible(_with_parity(pairs, folded), percent), "pairs").select("id", "hub")
+    hubs = _possible(_with_parity(pairs, known), percent).groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
     differences = stored(_differences(documents, stored(hubs, "hubs"), width), "differences")
     close = 100 * (F.col("hub_n") - F.col("n_less")) >= percent * (F.col("hub_n") + F.col("n_more"))
     labels = stored(components(differences.where(close).select(F.col("id").alias("a"), F.col("hub").alias("b"))), "components")

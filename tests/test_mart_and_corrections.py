@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tempora.operators.batch_state import versions
+from tempora.operators import batch_state
 from tempora.operators.snapshots import read_snapshot
 from tempora.plans import daily, mart, order_values, withdrawal
 from tempora.plans.batch import feed_rows
@@ -62,7 +62,7 @@ def test_withdrawn_batch_equals_a_plain_reading(spark, request, which):
     for spec in SPECS:
         values = lambda versions: sorted((tuple(v[c] for c in spec.columns) for v in versions), key=repr)
         for place, versions in ((applied, full), (corrected, without)):
-            assert values(rows(versions(spark, place, spec))) == values(versions[spec.name])
+            assert values(rows(batch_state.versions(spark, place, spec))) == values(versions[spec.name])
         kept = [c for c in spec.columns if c not in ("id", "valid_from", "valid_until")]
         current = lambda versions: {v["entity_id"]: [v[c] for c in kept] for v in sorted(versions, key=lambda v: v["id"]) if v["valid_until"] is None}
         a, b = current(full[spec.name]), current(without[spec.name])

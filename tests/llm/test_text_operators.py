@@ -1,14 +1,11 @@
 """Each text operator against a brute-force reading of small, made-up documents."""
 
-import base64
 import collections
 import hashlib
-import os
 import random
 import re
 
 import numpy as np
-import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -14,6 +14,13 @@ def next_ids(versions: DataFrame) -> DataFrame:
     )
 
 
+def count_below(limits: str, value: Column, n: int) -> Column:
+    """How many of up to ``n`` ascending ``limits`` (an array column) lie below ``value``, found by halving; 0 for NULL."""
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(n.bit_length()))))
+    further = lambda at, step: F.when(F.get(F.col(limits), at + step - 1) < value, at + step).otherwise(at)
+    return F.aggregate(steps, F.lit(0), further)
+
+
 def dense_ids(
     df: DataFrame,
     key: str,
@@ -50,8 +57,8 @@ def dense_ids(
         bounds = bounds.crossJoin(start.select(F.col("start").cast("bigint").alias("_start")))
     else:
         bounds = bounds.withColumn("_start", F.lit(int(start)).cast("bigint"))
-    below = lambda cuts, c: F.coalesce(F.size(F.filter(cuts, lambda x: x < c)), F.lit(0))
-    common = F.coalesce(F.array_contains("_cuts", k), F.lit(False))
+    below = lambda cuts, c: count_below(cuts, c, n)
+    common = F.coalesce(F.get("_cuts", below("_cuts", k)) == k, F.lit(False))
     part = F.when(common & F.col("_ties").isNotNull(), below("_ties", F.col(ties[0]))).otherwise(0) if ties else F.lit(0)
     tagged = df.crossJoin(F.broadcast(bounds)).withColumns({"_b": below("_cuts", k) * 2 + common.cast("int"), "_p": part}).drop("_cuts", "_ties")
     counts = tagged.groupBy(*groups, "_b", "_p").agg(F.count(F.lit(1)).alias("_n"))

@@ -158,8 +158,9 @@ def _order_drops(orders: DataFrame) -> DataFrame:
 def _items(feed: DataFrame, hi: DataFrame, ho: DataFrame, orders: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
     drops = _order_drops(orders)
     d = _with_facts(_screen(feed, ITEMS), hi)
-    prices = products.select(F.col("id").alias("product_id"), F.col("price").alias("unit_price"))
-    d = d.join(prices, "product_id", "left")
+    by = ["batch_at"] if "batch_at" in products.columns else []
+    prices = products.select(F.col("id").alias("product_id"), *by, F.col("price").alias("unit_price"))
+    d = d.join(prices, ["product_id", *by], "left")
     parents = _starts(ho, orders, d.where(_op("insert")), "order_id")
     d = d.join(parents, "order_id", "left").join(drops, "order_id", "left")
     b = F.col("batch_at")
@@ -337,7 +338,7 @@ def replay(histories: Histories, feeds: dict[str, DataFrame], products: DataFram
     """Apply every batch in ``feeds`` (one row per change_id) in ascending ``batch_at`` order.
 
     ``histories`` must hold one row per id.  They can be cut down to the entities that the changes concern; new ids then
-    follow the largest in ``whole``.
+    follow the largest in ``whole``.  ``products`` hold one price for each id, or with ``batch_at`` one for each batch.
     """
     whole = whole or histories
     hu, ho, hi = histories.users, histories.orders, histories.items

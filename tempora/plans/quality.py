@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tempora.functions.ids import count_below
 from tempora.functions.versions import by_entity, current_versions, is_current, normalized
 from tempora.operators.snapshots import read_snapshot, write_snapshot
 from tempora.schemas import (
@@ -292,7 +293,7 @@ where entity_id is not null group by batch_at, op, entity_id having count(*) >=
 def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Changes that arrived after later batches had started, with how many batches late.
 
-    The batch calendar, one instant per batch, goes to every task as one array; each change counts its matches there.
+    The batch calendar, one instant per batch, goes to every task as one sorted array, where each change is found by halving.
     """
     t = ShopTables(spark, tables_dir)
     changes = None
@@ -303,12 +304,12 @@ def late_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     for feed in FEEDS:
         c = getattr(t, feed).select("batch_at")
         calendar = c if calendar is None else calendar.unionByName(c)
-    calendar = calendar.agg(F.collect_set("batch_at").alias("_batches"))
-    missed = F.filter("_batches", lambda b: (b > F.col("batch_at")) & (b <= F.col("received_at")))
+    calendar = calendar.agg(F.sort_array(F.collect_set("batch_at")).alias("_batches"))
+    until = lambda c: count_below("_batches", F.col(c) + F.expr("interval 1 microsecond"), 1 << 29)
     return (
         changes.where(F.col("received_at") > F.col("batch_at"))
         .crossJoin(F.broadcast(calendar))
-        .withColumn("batches_late", F.size(missed).cast("bigint"))
+        .withColumn("batches_late", (until("received_at") - until("batch_at")).cast("bigint"))
         .where(F.col("batches_late") >= 1)
         .select(
             "table_name",

@@ -1,15 +1,18 @@
 """Importance resampling: pick the texts that look most like the target, by the ratio of two generative models.
 
 Both models are bags of hashed words and word pairs, one counted on target documents, one on the whole corpus.  A text's
-weight is the log ratio of its probabilities.  Adding Gumbel noise and taking the top k draws k texts without
+weight is the ratio of its probabilities.  Adding Gumbel noise to its logarithm and taking the top k draws k texts without
 replacement in proportion to their weights.
+
+Words of one text depend on each other, so the plain ratio of a long text is far more certain than it should be, and noise
+would change nothing.  Each text's log ratio is therefore that of an average word, counted ``EVIDENCE`` times.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempora.llm.common import arrow_pass, labelled_sample, slot_sums, stored, utf8, window_hashes, word_hashes
@@ -17,6 +20,8 @@ from tempora.llm.common import arrow_pass, labelled_sample, slot_sums, stored, u
 SLOTS = 1 << 16
 #: Labelled documents that the target model is counted on, at most.
 SAMPLE = 20_000
+#: As many independent words as a text counts for, however long it is.  More of them follow the models more strictly.
+EVIDENCE = 20.0
 _CELLS = 4096
 
 
@@ -46,21 +51,24 @@ def log_ratio(target: np.ndarray, raw: np.ndarray) -> np.ndarray:
     return np.log((target + 200_000 * share) / (target.sum() + 200_000)) - np.log(share)
 
 
-def weighted(documents: DataFrame, ratio: np.ndarray, seed: int = 0) -> DataFrame:
-    """``doc_id, log_weight, draw``; the draw is the weight plus Gumbel noise that depends on the id and the seed only.
-
-    A missing or empty text, or a missing id, is no failure: the weight is 0, the noise that of id 0.
-    """
+def weighted(documents: DataFrame, ratio: np.ndarray, evidence: float = EVIDENCE) -> DataFrame:
+    """``doc_id, log_weight`` of every document; 0 for a missing or empty text."""
     shared = documents.sparkSession.sparkContext.broadcast(ratio)
 
     def work(batches):
         for batch in batches:
-            sums = np.array([shared.value[features(t)].sum() for t in utf8(batch.column("text"))], float)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sums)], ["doc_id", "log_weight"])
+            found = (features(t) for t in utf8(batch.column("text")))
+            means = np.array([shared.value[f].mean() if len(f) else 0 for f in found], float)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(evidence * means)], ["doc_id", "log_weight"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    rows = arrow_pass(documents.select("doc_id", "text"), work, f"doc_id {kind}, log_weight double")
-    bits = F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.lit(0)), F.lit(seed)), 12)
+    return arrow_pass(documents.select("doc_id", "text"), work, f"doc_id {kind}, log_weight double")
+
+
+def with_draw(rows: DataFrame, seed: int | Column = 0) -> DataFrame:
+    """Add ``draw``: the log weight plus Gumbel noise that depends on the id and the seed only; a missing id counts as 0."""
+    seed = seed if isinstance(seed, Column) else F.lit(seed)
+    bits = F.shiftrightunsigned(F.xxhash64(F.coalesce("doc_id", F.lit(0)), seed), 12)
     uniform = (bits + 0.5) / float(1 << 52)
     return rows.withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform)))
 
@@ -102,18 +110,18 @@ def _value_at(values: DataFrame, k: int) -> tuple[float | None, int]:
     return high, k
 
 
-def resample(documents: DataFrame, target: DataFrame, share: float, seed: int = 0) -> DataFrame:
+def resample(documents: DataFrame, target: DataFrame, share: float, seed: int = 0, evidence: float = EVIDENCE) -> DataFrame:
     """Draw ``share`` of the documents: ``doc_id, log_weight, draw, selected`` for every one."""
     ratio = log_ratio(counts(target), counts(documents))
-    rows = stored(weighted(documents, ratio, seed), "weights")
+    rows = stored(with_draw(weighted(documents, ratio, evidence), seed), "weights")
     return top_k(rows, round(share * rows.count()))
 
 
-def resample_like_good(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> DataFrame:
+def resample_like_good(documents: DataFrame, labels: DataFrame, limit: int = SAMPLE, seed: int = 0) -> DataFrame:
     """Take documents labelled ``quality`` 1 as the target and draw as large a share as they are of the labelled sample.
 
     Without labels everything is drawn.
     """
     sample = labelled_sample(documents, labels, "quality", limit)
     good, n = sample.agg(F.sum("label"), F.count("label")).first()
-    return resample(documents, sample.where("label = 1"), good / n if n else 1.0)
+    return resample(documents, sample.where("label = 1"), good / n if n else 1.0, seed)

@@ -343,3 +343,22 @@ def test_empty_and_repeated_rows(spark, docs, empty):
     for _, stage in corpus_pipeline.STAGES[1:4]:
         out = stage(spark, extra, "")
         assert out.columns == extra.columns and out.count() > 30
+
+
+def test_texts_are_drawn_in_proportion_to_their_weights(spark):
+    weights = {1: 0.0, 2: 1.0, 3: -1.0, 4: 2.0}
+    rows = spark.createDataFrame(list(weights.items()), "doc_id long, log_weight double").crossJoin(spark.range(20_000).withColumnRenamed("id", "seed"))
+    firsts = importance.with_draw(rows, F.col("seed")).groupBy("seed").agg(F.max_by("doc_id", "draw").alias("doc_id")).groupBy("doc_id").count()
+    total = sum(np.exp(w) for w in weights.values())
+    assert all(abs(r["count"] / 20_000 - np.exp(weights[r.doc_id]) / total) < 0.015 for r in firsts.collect())
+
+
+def test_seeds_draw_different_texts_and_prefer_good_ones(spark):
+    # Made-up texts: good ones say "alpha" more often than "omega".
+    rng = np.random.default_rng(5)
+    rows = [(i, " ".join(rng.choice(["alpha", "omega"], 60, p=[0.7, 0.3] if i % 2 else [0.3, 0.7]))) for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1000)], "doc_id long, quality int")
+    one, two = ({r.doc_id for r in importance.resample_like_good(df, labels, seed=s).where("selected").collect()} for s in (1, 2))
+    assert len(one) == len(two) == 500 and len(one - two) > 50
+    assert all(sum(i % 2 for i in drawn) > 280 for drawn in (one, two))

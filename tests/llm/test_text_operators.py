@@ -1,6 +1,7 @@
 """Each text operator against a brute-force reading of small, made-up documents."""
 
 import collections
+import glob
 import hashlib
 import random
 import re
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tempora.llm import byte_bpe, fingerprints, importance, language, near_duplicates, packing, repeated_passages, repetition, secrets, set_join, toxicity
+from tempora.session import workspace
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -102,6 +104,13 @@ def test_set_join_follows_chains(spark):
     assert got == linked_texts(rows, 4, 85) and len({x[1] for x in got.values()}) < 60
 
 
+def test_set_join_deletes_its_large_tables(spark, docs):
+    files = lambda: {f for job in ("indexed", "heads", "sets") for f in glob.glob(f"{workspace(spark).removeprefix('file:')}/tempora/{job}/*/*.parquet")}
+    before = files()
+    set_join.similar_sets(docs).collect()
+    assert files() == before
+
+
 def test_repeated_passages(docs, rows):
     first = {}
     for i, t, *_ in rows:

@@ -9,7 +9,7 @@ from tempora.functions.versions import ts_lit
 from tempora.plans.catalog import catalog_price_history
 from tempora.plans.reports import DAILY_REVENUE_SQL, baskets, daily_revenue, pairs_in
 from tempora.schemas import TOTAL_MONEY
-from tempora.session import cut
+from tempora.session import cut, discard, stored
 from tempora.sources.tables import ShopTables
 
 FIRST_DAY, LAST_DAY = "2024-01-01", "2024-12-31"
@@ -107,25 +107,32 @@ def frequent_sets(bought: DataFrame, min_orders: int) -> DataFrame:
     Level by level: a basket's frequent set is extended by a later product of the basket that forms frequent pairs with
     its first and its last member.  Sets below the limit go before the next level, as no larger set can be frequent.
     """
-    pairs = cut(pairs_in(bought, min_orders).select("product_a", "product_b"))
-    held = bought.select("order_id", F.col("product_id").alias("product_a")).join(pairs, "product_a")
-    held = cut(held.join(bought.select("order_id", F.col("product_id").alias("product_b")), ["order_id", "product_b"]).select("order_id", "product_a", "product_b"))
+    pairs = stored(pairs_in(bought, min_orders).select("product_a", "product_b"), "pairs")
+    paired = bought.join(pairs.select(F.explode(F.array("product_a", "product_b")).alias("product_id")).distinct(), "product_id", "left_semi")
+    side = lambda name: paired.select("order_id", F.col("product_id").alias(name))
+    # Pairs are formed inside each basket, never from all partners that a product has elsewhere.
+    held = side("product_a").join(side("product_b"), "order_id").where("product_a < product_b")
+    held = stored(held.join(pairs, ["product_a", "product_b"], "left_semi").select("order_id", "product_a", "product_b"), "held_pairs")
     level = held.select("order_id", F.array("product_a", "product_b").alias("products"))
-    out = None
+    out = last = None
     while True:
         ends = level.withColumns({"product_a": F.element_at("products", -1), "first": F.get("products", F.lit(0))})
         wider = ends.join(held, ["order_id", "product_a"]).join(pairs.select(F.col("product_a").alias("first"), "product_b"), ["first", "product_b"])
         wider = wider.select("order_id", F.concat("products", F.array("product_b")).alias("products"))
-        counts = cut(wider.groupBy("products").agg(F.count("order_id").alias("orders")).where(F.col("orders") >= min_orders))
+        counts = stored(wider.groupBy("products").agg(F.count("order_id").alias("orders")).where(F.col("orders") >= min_orders), "product_sets")
         out = counts if out is None else out.union(counts)
         if counts.isEmpty():
+            discard(pairs, held, *([] if last is None else [last]))
             return out.select("products", F.size("products").alias("size"), "orders")
-        level = cut(wider.join(counts, "products", "left_semi"))
+        level = stored(wider.join(counts, "products", "left_semi"), "held_sets")
+        if last is not None:
+            discard(last)
+        last = level
 
 
 def product_sets(spark: SparkSession, tables_dir: str, min_orders: int = MIN_SET_ORDERS) -> DataFrame:
     """Sets of three and more products that are often bought together, with support and lift."""
-    bought = cut(baskets(ShopTables(spark, tables_dir)))
+    bought = stored(baskets(ShopTables(spark, tables_dir)), "baskets")
     total = bought.agg(F.count_distinct("order_id").alias("n"))
     sets = frequent_sets(bought, min_orders)
     share = bought.groupBy("product_id").agg(F.count("order_id").alias("c")).crossJoin(F.broadcast(total)).select("product_id", F.ln(F.col("c") / F.col("n")).alias("log_share"))

@@ -1,5 +1,6 @@
 """Customer identities, erasure, expected orders, recommendations, unusual days, price responses and product sets against plain readings."""
 
+import glob
 import math
 import re
 from collections import Counter, defaultdict
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tempora.plans import customers, demand
 from tempora.plans.catalog import catalog_price_history
+from tempora.session import workspace
 from tempora.sources.tables import ShopTables
 from tests.oracle import assert_same, duck
 
@@ -128,6 +130,14 @@ def test_product_sets_of_many_sizes(spark):
     assert len(got) == sum(math.comb(7, k) for k in range(3, 8)) and {r.orders for r in got if max(r.products) < 4} == {10}
 
 
+def test_product_sets_delete_the_baskets_pairs(spark):
+    files = lambda: {f for job in ("held_pairs", "held_sets") for f in glob.glob(f"{workspace(spark).removeprefix('file:')}/tempora/{job}/*/*.parquet")}
+    # Made-up baskets.
+    rows = spark.createDataFrame([(o, p) for o in range(5) for p in range(5)], "order_id long, product_id long")
+    sets = demand.frequent_sets(rows, 5)
+    assert sets.count() == 16 and not files()
+
+
 @BOTH
 def test_recommendations_equal_a_plain_reading(spark, tables):
     tables_dir, t = tables

@@ -98,3 +98,18 @@ def test_daily_loads_equal_applying_all_that_arrived(spark, small_dir, tmp_path)
             assert sorted(map(tuple, versions), key=repr) == sorted((tuple(v[c] for c in spec.columns) for v in want.histories[spec.name]), key=repr)
         seen = max([*new.values(), *([seen] if seen else [])])
     assert sum(r.late_changes for r in got) and load(days[3]) == done[-1] and read_snapshot(spark, done[-1], "figures").first() == got[-1]
+
+
+def test_loads_replay_only_what_changes_concern(spark, small_dir, tmp_path, monkeypatch):
+    class Seen(Exception):
+        pass
+
+    def stop(histories, *_):
+        raise Seen(histories.items.count())
+
+    monkeypatch.setattr(daily, "replay", stop)
+    t = ShopTables(spark, small_dir)
+    feeds = feed_rows(t)
+    with pytest.raises(Seen) as seen:
+        daily.load_day(spark, t, feeds, daily.arrivals_by_day(feeds)[0], None, f"file://{tmp_path}/load")
+    assert 0 < seen.value.args[0] < t.item_versions.select("id").distinct().count()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.ids import dense_ids
@@ -373,6 +373,15 @@ from t
 """
 
 
+def _at_each(v: DataFrame, instants: list[dt.datetime], *columns: str | Column) -> DataFrame:
+    """``entity_id, states``: for each instant the ``columns`` of the entity's valid version with the highest id, or NULL.
+
+    Versions are shuffled as they are and pass by one at a time, so an entity takes no more memory for having many.
+    """
+    rows = v.select("entity_id", "valid_from", "valid_until", F.struct("id", *columns).alias("_v")).repartition("entity_id")
+    return rows.groupBy("entity_id").agg(F.array(*(F.max(F.when(valid_at(ts_lit(at)), F.col("_v"))) for at in instants)).alias("states"))
+
+
 def order_book_movements(spark: SparkSession, tables_dir: str, first: str = SNAPSHOT_FIRST, last: str = SNAPSHOT_LAST) -> DataFrame:
     """Each month's change in the revenue of the order book, split by what caused it.
 
@@ -380,29 +389,26 @@ def order_book_movements(spark: SparkSession, tables_dir: str, first: str = SNAP
     its line changed.  Revenue at one month start plus all amounts is the revenue at the next.
     """
     t = ShopTables(spark, tables_dir)
-    orders = highest_id(_instants(by_entity(t.order_versions.select("id", "entity_id", "status", "valid_from", "valid_until")), first, last), ["entity_id", "as_of"])
-    orders = cut(orders.select(F.col("entity_id").alias("order_id"), "as_of", not_cancelled().alias("live")))
-    items = highest_id(
-        _instants(by_entity(t.item_versions.select("id", "entity_id", "order_id", "quantity", "unit_price", "valid_from", "valid_until")), first, last),
-        ["entity_id", "as_of"],
-    )
-    value = F.when(F.col("live"), F.coalesce(line_revenue(), F.lit(0))).otherwise(0).cast(TOTAL_MONEY)
-    states = cut(items.join(orders, ["order_id", "as_of"], "left").select("entity_id", "as_of", "order_id", value.alias("value")))
-    lo, hi = ts_lit(first), ts_lit(last)
-    month_before = F.add_months("as_of", -1).cast("timestamp")
-    before = states.where(F.col("as_of") < hi).select("entity_id", F.col("as_of").alias("from_at"), F.col("order_id").alias("_o0"), F.col("value").alias("_v0"))
-    after = states.where(F.col("as_of") > lo).select("entity_id", month_before.alias("from_at"), F.col("order_id").alias("_o1"), F.col("value").alias("_v1"))
-    change = F.coalesce("_v1", F.lit(0)) - F.coalesce("_v0", F.lit(0))
-    moved = before.join(after, ["entity_id", "from_at"], "full").withColumn("_amount", change).where("_amount != 0").withColumn("order_id", F.coalesce("_o1", "_o0"))
-    moved = moved.join(orders.select("order_id", F.col("as_of").alias("from_at"), F.col("live").alias("_l0")), ["order_id", "from_at"], "left")
-    moved = moved.join(orders.select("order_id", month_before.alias("from_at"), F.col("live").alias("_l1")), ["order_id", "from_at"], "left")
+    months = month_starts(first, last)
+    orders = _at_each(t.order_versions, months, not_cancelled().alias("live"))
+    books = orders.select(F.col("entity_id").alias("order_id"), F.transform("states", lambda s: s["live"]).alias("book"))
+    value = F.coalesce(line_revenue(), F.lit(0)).cast(TOTAL_MONEY)
+    items = t.item_versions.select("id", "entity_id", "order_id", "valid_from", "valid_until", value.alias("value")).join(books, "order_id", "left")
+    states = F.col("states")
+    pairs = F.arrays_zip(F.array(*(ts_lit(m) for m in months[:-1])).alias("from_at"), F.sequence(F.lit(0), F.lit(len(months) - 2)).alias("k"), states.alias("a"), F.slice(states, 2, len(months)).alias("b"))
+    steps = _at_each(items, months, "order_id", "value", "book").select(F.inline(F.slice(pairs, 1, len(months) - 1)).alias("from_at", "k", "a", "b"))
+    k = F.col("k")
+    worth = lambda s, at: F.when(F.get(f"{s}.book", at), F.col(f"{s}.value")).otherwise(0).cast(TOTAL_MONEY)
+    moved = steps.withColumn("_amount", worth("b", k + 1) - worth("a", k)).where("_amount != 0")
+    book = F.when(F.col("b.order_id").isNotNull(), F.col("b.book")).otherwise(F.col("a.book"))
+    moved = moved.withColumns({"_l0": F.get(book, k), "_l1": F.get(book, k + 1)})
     cause = (
         F.when(F.col("_l0").isNull(), "new_order")
         .when(F.col("_l1").isNull(), "dropped_order")
         .when(F.col("_l0") & ~F.col("_l1"), "cancelled")
         .when(~F.col("_l0") & F.col("_l1"), "reinstated")
-        .when(F.col("_o0").isNull(), "added_item")
-        .when(F.col("_o1").isNull(), "removed_item")
+        .when(F.col("a.order_id").isNull(), "added_item")
+        .when(F.col("b.order_id").isNull(), "removed_item")
         .otherwise("changed_item")
     )
     return (

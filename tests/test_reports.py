@@ -1,8 +1,13 @@
 """Reports against their DuckDB statements, on clean and dirty tables."""
 
+import glob
+
 import pytest
+from pyspark.sql import functions as F
 
+from tempora.functions.versions import month_starts
 from tempora.plans import reports as r
+from tempora.session import workspace
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -39,3 +44,17 @@ def test_customer_segments_cover_every_current_user(spark, small_dir):
     behaviour = r.customer_behavior(spark, small_dir)
     assert seg.count() == behaviour.count()
     assert seg.where("segment is null").count() == 0
+
+
+def test_states_are_those_of_the_highest_valid_version(spark):
+    rows = [(1, 1, "a", "2024-01-05", "2024-03-01"), (2, 1, "b", "2024-02-01", None), (3, 2, "c", "2024-02-02", "2024-03-01"), (3, 2, "c", "2024-02-02", "2024-03-01")]
+    versions = spark.createDataFrame(rows, "id long, entity_id long, name string, valid_from string, valid_until string")
+    versions = versions.withColumns({c: F.col(c).cast("timestamp") for c in ("valid_from", "valid_until")})
+    got = {e.entity_id: [s and s.name for s in e.states] for e in r._at_each(versions, month_starts("2024-01-01", "2024-03-01"), "name").collect()}
+    assert got == {1: [None, "b", "b"], 2: [None, None, None]}
+
+
+def test_order_book_movements_keep_no_row_for_each_month(spark, small_dir):
+    kept = lambda: set(glob.glob(f"{workspace(spark)}/tempora/cut/*"))
+    before = kept()
+    assert r.order_book_movements(spark, small_dir).count() and kept() == before

@@ -128,6 +128,22 @@ def expected_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- recommendations
 
 NEIGHBOURS, RECOMMENDED = 20, 10
+#: Owned products whose neighbours one task adds up; each has up to twenty, which take far more memory than it does.
+OWNED_AT_ONCE = 50_000
+
+
+def scores_of(owned: DataFrame, nearest: DataFrame) -> DataFrame:
+    """``user_id, product_id, score``: the similarities of each product to those that a user owns, summed; without owned ones.
+
+    An owned product travels with the list of its neighbours, which is taken apart where all of the user's are together.
+    """
+    tasks = owned.count() // OWNED_AT_ONCE + 1
+    near = nearest.groupBy("owned").agg(F.collect_list(F.struct("product_id", "similarity")).alias("near"))
+    known = owned.join(near.withColumnRenamed("owned", "product_id"), "product_id", "left").repartition(tasks, "user_id")
+    own = F.array(F.struct("product_id", F.lit(None).cast("bigint").alias("similarity")))
+    each = known.select("user_id", F.inline(F.concat(own, F.coalesce("near", F.array()))))
+    scores = each.groupBy("user_id", "product_id").agg(F.sum("similarity").alias("score"), F.bool_or(F.col("similarity").isNull()).alias("_own"))
+    return scores.where("not _own").drop("_own")
 
 
 def recommend_products(spark: SparkSession, tables_dir: str, min_orders: int = MIN_ORDERS) -> DataFrame:
@@ -143,7 +159,6 @@ def recommend_products(spark: SparkSession, tables_dir: str, min_orders: int = M
     users = t.user_versions.where(is_current()).select(F.col("entity_id").alias("user_id")).distinct()
     orders = current_versions(t.order_versions).select(F.col("entity_id").alias("order_id"), "user_id")
     owned = cut(bought.join(orders, "order_id").join(users, "user_id", "left_semi").select("user_id", "product_id").distinct())
-    scores = owned.withColumnRenamed("product_id", "owned").join(nearest.select("owned", "product_id", "similarity"), "owned").groupBy("user_id", "product_id").agg(F.sum("similarity").alias("score"))
-    offered = scores.join(t.products.select(F.col("id").alias("product_id")), "product_id", "left_semi").join(owned, ["user_id", "product_id"], "left_anti")
+    offered = scores_of(owned, nearest.join(t.products.select(F.col("id").alias("product_id")), "product_id", "left_semi"))
     ranked = offered.withColumn("rank", F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("score"), "product_id")))
     return ranked.where(F.col("rank") <= RECOMMENDED).select("user_id", "product_id", "rank", "score")

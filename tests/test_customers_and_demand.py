@@ -162,6 +162,19 @@ def test_recommendations_equal_a_plain_reading(spark, tables):
     assert want and {tuple(r) for r in customers.recommend_products(spark, tables_dir).collect()} == want
 
 
+def test_neighbours_are_added_up_in_as_many_tasks_as_they_need(spark, monkeypatch):
+    monkeypatch.setattr(customers, "OWNED_AT_ONCE", 10)
+    owned = spark.range(100).select((F.col("id") % 20).alias("user_id"), (F.col("id") % 5 + F.col("id") % 4 * 5).alias("product_id")).distinct()
+    nearest = spark.createDataFrame([(p, q, 10 * p + q) for p in range(20) for q in (p + 1, 50)], "owned long, product_id long, similarity long")
+    scores = customers.scores_of(owned, nearest)
+    want = Counter()
+    have = {tuple(r) for r in owned.collect()}
+    for user, p in have:
+        want.update({(user, q): 10 * p + q for q in (p + 1, 50) if (user, q) not in have})
+    assert {(r.user_id, r.product_id): r.score for r in scores.collect()} == want
+    assert scores.rdd.getNumPartitions() == len(have) // 10 + 1
+
+
 @BOTH
 def test_unusual_days_match_sql(spark, tables):
     assert_same(demand.unusual_sales_days(spark, tables[0]), duck(tables[0]), demand.UNUSUAL_SALES_DAYS_SQL, "unusual_sales_days")

@@ -152,6 +152,14 @@ def test_applying_a_batch_moves_no_whole_history(spark, small_dir):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_repeated_rows_go_without_moving_the_others(spark):
+    rows = spark.createDataFrame([(i % 90, f"city {i % 90}") for i in range(100)], "id long, city string")
+    (once,) = batch_state.one_per_id([rows])
+    assert sorted(tuple(r) for r in once.collect()) == [(i, f"city {i}") for i in range(90)]
+    plan = once._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "LeftAnti" in plan and plan.count("Exchange hashpartitioning") == 1  # that of the rows that repeat
+
+
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_revenue_by_batch_equals_a_reading_of_open_rows(spark, request, which):
     tables_dir = request.getfixturevalue(which)
